@@ -11,14 +11,180 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.plans import reports
-from larder.sources.tables import INVENTORY, read_table, table_scan as _table_scan
+from larder.operators import cleaning, contract, profiling
+from larder.plans import refresh, reports
+from larder.schema import (
+    INVENTORY_COLUMNS,
+    RAW_DATA_COLUMNS,
+    RAW_DATE_COLUMNS,
+    RAW_ORDER_KEY,
+)
+from larder.sources import snapshots
+from larder.sources.sinks import ContractViolation
+from larder.sources.tables import (
+    INVENTORY,
+    MEASURES,
+    RAW_EXPORT,
+    read_table,
+    table_scan as _table_scan,
+)
+from larder.workspace import scratch_table
 
 
 def _inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, INVENTORY)
 
 
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, RAW_EXPORT)
+
+
+def _measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, MEASURES)
+
+
+def _measure_columns(df: DataFrame) -> list[str]:
+    return [c for c in df.columns if c != RAW_ORDER_KEY]
+
+
+# -- profiling of the raw export ----------------------------------------------
+
+
+def profile_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.head(_raw(spark, data_dir), RAW_ORDER_KEY, 5)
+
+
+def profile_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.tail(_raw(spark, data_dir), RAW_ORDER_KEY, 5)
+
+
+def profile_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.profile_strings(_raw(spark, data_dir), RAW_DATA_COLUMNS)
+
+
+def profile_strings_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.profile_strings(_raw(spark, data_dir), RAW_DATA_COLUMNS, approx_rsd=0.01)
+
+
+def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    df = _measures(spark, data_dir)
+    return profiling.profile_numeric(df, profiling.numeric_columns(df, exclude=[RAW_ORDER_KEY]))
+
+
+def profile_numeric_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    df = _measures(spark, data_dir)
+    return profiling.profile_numeric(df, profiling.numeric_columns(df, exclude=[RAW_ORDER_KEY]), approx=True)
+
+
+def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.profile_schema(_measures(spark, data_dir))
+
+
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.null_counts(_raw(spark, data_dir), RAW_DATA_COLUMNS)
+
+
+def null_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.null_columns(_raw(spark, data_dir), RAW_DATA_COLUMNS)
+
+
+def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.duplicate_count(_raw(spark, data_dir), RAW_DATA_COLUMNS)
+
+
+def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pre-cleaning quality report as one long table of findings.
+
+    Sections: head and tail rows (as JSON), the text and numeric profiles,
+    the columns holding nulls, null counts and the duplicate count.
+    """
+    return profiling.quality_report(_raw(spark, data_dir), _measures(spark, data_dir))
+
+
+# -- cleaning -------------------------------------------------------------------
+
+
+def null_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.null_policy(_raw(spark, data_dir), RAW_DATA_COLUMNS)
+
+
+def null_policy_inclusive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.null_policy(_raw(spark, data_dir), RAW_DATA_COLUMNS, inclusive=True)
+
+
+def _raw_actions(raw: DataFrame) -> dict[str, list[str]]:
+    return cleaning.policy_columns(cleaning.null_policy(raw, RAW_DATA_COLUMNS))
+
+
+def drop_sparse_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _raw(spark, data_dir)
+    return cleaning.drop_sparse_nulls(raw, _raw_actions(raw)[cleaning.DROP])
+
+
+def select_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    df = _measures(spark, data_dir)
+    return cleaning.select_by_type(df, df.columns, "numeric")
+
+
+def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _raw(spark, data_dir)
+    actions = _raw_actions(raw)
+    kept = cleaning.drop_sparse_nulls(raw, actions[cleaning.DROP])
+    text = [c for c in actions[cleaning.IMPUTE] if dict(raw.dtypes)[c] == "string"]
+    return cleaning.impute_mode(kept, text)
+
+
+def dedupe_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.dedupe_rows(_raw(spark, data_dir), RAW_DATA_COLUMNS, [RAW_ORDER_KEY])
+
+
+def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    parsed = cleaning.parse_dates(_raw(spark, data_dir), RAW_DATE_COLUMNS)
+    return cleaning.normalize_columns(parsed.select(RAW_ORDER_KEY, *RAW_DATE_COLUMNS))
+
+
+def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.normalize_columns(_raw(spark, data_dir))
+
+
+def clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.clean_export(_raw(spark, data_dir))
+
+
+def schema_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contract.schema_contract(refresh.clean_export(_raw(spark, data_dir)))
+
+
+def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contract.quarantine_rows(refresh.clean_export(_raw(spark, data_dir)), [RAW_ORDER_KEY])
+
+
+# -- loading -----------------------------------------------------------------------
+
+
+def etl_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh an empty table from the raw export, failing on contract breaks.
+
+    Returns the table's rows after the run: unchanged (empty) when the run
+    was rejected.
+    """
+    target = scratch_table(spark, "inventory")
+    snapshots.create(spark, target, refresh.INVENTORY_SCHEMA)
+    try:
+        refresh.refresh(_raw(spark, data_dir), target)
+    except ContractViolation as err:
+        print(f"refresh rejected: {err}")
+    return snapshots.read(spark, target)
+
+
+def etl_refresh_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh an empty table, loading passing rows and quarantining the rest."""
+    target = scratch_table(spark, "inventory")
+    quarantine = scratch_table(spark, "quarantine")
+    refresh.refresh(_raw(spark, data_dir), target, quarantine, refresh.QUARANTINE)
+    return snapshots.read(spark, target)
+
+
 # -- inventory reports --------------------------------------------------------
 
 
