@@ -166,6 +166,7 @@ def _moments(cells: DataFrame) -> DataFrame:
 
 
 QUARTILES = (0.25, 0.5, 0.75)
+QUARTILE_NAMES = ("p25", "p50", "p75")
 
 
 def _exact_quartiles(cells: DataFrame) -> DataFrame:
@@ -185,21 +186,20 @@ def _exact_quartiles(cells: DataFrame) -> DataFrame:
         "_total", F.sum("_n").over(Window.partitionBy("column_name"))
     )
     aggs = []
-    for q in QUARTILES:
+    for j, q in enumerate(QUARTILES):
         pos = F.lit(q) * (F.col("_total") - 1)
         lo, hi = F.floor(pos), F.ceil(pos)
         aggs += [
-            F.min(F.when(F.col("_cum") > lo, F.col("value"))).alias(f"_lo{q}"),
-            F.min(F.when(F.col("_cum") > hi, F.col("value"))).alias(f"_hi{q}"),
-            F.first(pos - lo).alias(f"_t{q}"),
+            F.min(F.when(F.col("_cum") > lo, F.col("value"))).alias(f"_lo{j}"),
+            F.min(F.when(F.col("_cum") > hi, F.col("value"))).alias(f"_hi{j}"),
+            F.first(pos - lo).alias(f"_t{j}"),
         ]
     per_column = hist.groupBy("column_name").agg(*aggs)
-    names = {0.25: "p25", 0.5: "p50", 0.75: "p75"}
     return per_column.select(
         "column_name",
         *[
-            (F.col(f"_lo{q}") + (F.col(f"_hi{q}") - F.col(f"_lo{q}")) * F.col(f"_t{q}")).alias(names[q])
-            for q in QUARTILES
+            (F.col(f"_lo{j}") + (F.col(f"_hi{j}") - F.col(f"_lo{j}")) * F.col(f"_t{j}")).alias(name)
+            for j, name in enumerate(QUARTILE_NAMES)
         ],
     )
 

@@ -151,6 +151,11 @@ def clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.clean_export(_raw(spark, data_dir))
 
 
+def fresh_expiry_risk_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expiry risk per category straight from the cleaned raw export, in one job."""
+    return reports.expiry_risk_by_category(refresh.clean_export(_raw(spark, data_dir)))
+
+
 def schema_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     return contract.schema_contract(refresh.clean_export(_raw(spark, data_dir)))
 
