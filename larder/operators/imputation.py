@@ -58,6 +58,11 @@ RMASK, SMASK = "_r", "_s"
 DIST_TYPE = "decimal(38,6)"
 COORD_TYPE = "decimal(30,10)"
 
+# Widest ring of grid cells probed by an equi-join; receivers still
+# unresolved beyond it (outliers far from any donor) are compared with the
+# whole of their classes instead, which keeps the generated plan small.
+MAX_RING_CELLS = 125
+
 
 def _x(i: int) -> str:
     return f"_x{i}"
@@ -314,7 +319,7 @@ def impute_knn(
     ).first()["span"]
     span = int(max_cells or 0)
     while True:
-        exhaustive = radius > span or (2 * radius + 1) ** max(1, m - 1) > 4096
+        exhaustive = radius > span or (2 * radius + 1) ** max(1, m - 1) > MAX_RING_CELLS
         result = _materialise(_search(pending, donors_grid, grid, m, k, None if exhaustive else radius))
         if exhaustive:
             solved.append(result)

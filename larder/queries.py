@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.operators import cleaning, contract, profiling
+from larder.operators import cleaning, contract, imputation, profiling
 from larder.plans import refresh, reports
 from larder.schema import (
     INVENTORY_COLUMNS,
@@ -134,6 +134,33 @@ def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.impute_mode(kept, text)
 
 
+def _sparse_numeric_features(df: DataFrame) -> list[str]:
+    """Numeric data columns whose null share (NaN included) is over 5%."""
+    numeric = profiling.numeric_columns(df, exclude=[RAW_ORDER_KEY])
+    return cleaning.policy_columns(cleaning.null_policy(df, numeric))[cleaning.IMPUTE]
+
+
+def impute_knn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the sparse numeric stock figures from the ten nearest rows."""
+    df = _measures(spark, data_dir)
+    return imputation.impute_knn(df, _sparse_numeric_features(df), order_key=RAW_ORDER_KEY, k=10)
+
+
+def impute_knn_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbour imputation with donors taken only from the same category."""
+    df = _measures(spark, data_dir)
+    return imputation.impute_knn(
+        df, _sparse_numeric_features(df), order_key=RAW_ORDER_KEY, k=10, block_by="Catagory"
+    )
+
+
+def clean_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric stock figures cleaned: policy, drop, imputation, dedupe, renaming."""
+    df = _measures(spark, data_dir)
+    cleaned = cleaning.clean(df, _measure_columns(df), [RAW_ORDER_KEY])
+    return cleaned
+
+
 def dedupe_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.dedupe_rows(_raw(spark, data_dir), RAW_DATA_COLUMNS, [RAW_ORDER_KEY])
 
