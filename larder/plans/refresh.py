@@ -37,13 +37,14 @@ from larder.operators.cleaning import clean
 from larder.operators.contract import broken_rules
 from larder.operators.profiling import duplicate_count, null_counts
 from larder.schema import (
+    DATE_COLUMNS,
     INVENTORY_COLUMNS,
     INVENTORY_SCHEMA,
     RAW_DATA_COLUMNS,
     RAW_DATE_COLUMNS,
     RAW_ORDER_KEY,
 )
-from larder.sources import snapshots
+from larder.sources import csv_text, snapshots
 from larder.sources.fs import ClusterFs
 from larder.sources.sinks import ContractViolation
 
@@ -130,6 +131,30 @@ def refresh(
     return result
 
 
+def refresh_from_csv(
+    lines: DataFrame,
+    target: str,
+    quarantine: str,
+    log=print,
+) -> RefreshResult:
+    """The refresh fed by CSV files given as lines ``(file_name, line_no, line)``.
+
+    Records are parsed with ``larder.sources.csv_text``; malformed ones are
+    counted and left out. File order is ``(file_name, line_no)``. The rows
+    are cleaned like an export (columns are already canonical), then
+    validated and published with rows breaking the contract quarantined.
+    """
+    records = csv_text.parse_lines(lines)
+    bad = csv_text.malformed_lines(lines).count()
+    log(f"malformed CSV records set aside: {bad}")
+    order = ["file_name", "line_no"]
+    cleaned = clean(records, INVENTORY_COLUMNS, order, DATE_COLUMNS)
+    log(f"cleaned schema: {cleaned.schema.simpleString()}")
+    result = publish_checked(cleaned, order, target, quarantine, QUARANTINE)
+    log(f"loaded {result.loaded} rows, quarantined {result.quarantined}")
+    return result
+
+
 @contextmanager
 def single_run(spark: SparkSession, target: str, lease_seconds: float = 6 * 3600):
     """Allow one active run per target.

@@ -19,9 +19,10 @@ from larder.schema import (
     RAW_DATE_COLUMNS,
     RAW_ORDER_KEY,
 )
-from larder.sources import snapshots
+from larder.sources import csv_text, sinks, snapshots
 from larder.sources.sinks import ContractViolation
 from larder.sources.tables import (
+    CSV_LINES,
     INVENTORY,
     MEASURES,
     RAW_EXPORT,
@@ -191,6 +192,18 @@ def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return contract.quarantine_rows(refresh.clean_export(_raw(spark, data_dir)), [RAW_ORDER_KEY])
 
 
+# -- CSV input ---------------------------------------------------------------
+
+
+def _csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, CSV_LINES)
+
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of the inventory CSV files as text, keyed by file and line."""
+    return csv_text.parse_lines(_csv_lines(spark, data_dir))
+
+
 # -- loading -----------------------------------------------------------------------
 
 
@@ -217,6 +230,21 @@ def etl_refresh_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.read(spark, target)
 
 
+def csv_etl_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh an empty table from the inventory CSV files, quarantining breaking rows."""
+    target = scratch_table(spark, "inventory")
+    quarantine = scratch_table(spark, "quarantine")
+    refresh.refresh_from_csv(_csv_lines(spark, data_dir), target, quarantine)
+    return snapshots.read(spark, target)
+
+
+def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the loaded inventory rows to a table that does not exist yet; read it back."""
+    target = scratch_table(spark, "inventory")
+    sinks.table_append(_table_scan(spark, data_dir), target)
+    return snapshots.read(spark, target)
+
+
 # -- inventory reports --------------------------------------------------------
 
 
