@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import json
 import sys
+import threading
 import time
 from collections.abc import Sequence
 from contextlib import contextmanager
@@ -156,32 +157,45 @@ def refresh_from_csv(
 
 
 @contextmanager
-def single_run(spark: SparkSession, target: str, lease_seconds: float = 6 * 3600):
+def single_run(spark: SparkSession, target: str, stale_after_seconds: float = 300.0, beat_seconds: float = 30.0):
     """Allow one active run per target.
 
-    Each run creates its own lock record; a run finding an older live lock
-    backs off. Locks of runs that died expire after ``lease_seconds``, so a
-    restart needs no manual cleanup. A run removes only its own record.
+    Each run creates its own lock record and rewrites it every
+    ``beat_seconds`` while it runs. A record not rewritten for
+    ``stale_after_seconds`` belongs to a run that died, so a restart needs
+    no manual cleanup; a live record of an earlier-starting run makes this
+    run back off. A run removes only its own record.
     """
     fs = ClusterFs(spark, target)
     folder = f"{target}/_locks"
     me = snapshots.new_run_id()
-    now = time.time()
-    fs.create_exclusive(f"{folder}/{me}.json", json.dumps({"started": now}))
+    mine = f"{folder}/{me}.json"
+    stop = threading.Event()
+
+    def beat() -> None:
+        while not stop.wait(beat_seconds):
+            fs.overwrite(mine, json.dumps({"beat": time.time()}))
+
+    fs.create_exclusive(mine, json.dumps({"beat": time.time()}))
+    beater = threading.Thread(target=beat, daemon=True)
+    beater.start()
     try:
+        now = time.time()
         for name in fs.list_names(folder):
             other = name[: -len(".json")]
             if other == me or not name.endswith(".json"):
                 continue
             try:
-                started = json.loads(fs.read_text(f"{folder}/{name}"))["started"]
+                last = json.loads(fs.read_text(f"{folder}/{name}"))["beat"]
             except Exception:
                 continue
-            if now - started < lease_seconds and other < me:
+            if now - last < stale_after_seconds and other < me:
                 raise RuntimeError(f"another refresh of {target} is running ({other})")
         yield me
     finally:
-        fs.delete(f"{folder}/{me}.json")
+        stop.set()
+        beater.join()
+        fs.delete(mine)
 
 
 def run_scheduled(

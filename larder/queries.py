@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import cleaning, contract, imputation, profiling
-from larder.plans import refresh, reports
+from larder.plans import refresh, reports, views
 from larder.schema import (
     INVENTORY_COLUMNS,
     RAW_DATA_COLUMNS,
@@ -252,6 +252,11 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _table_scan(spark, data_dir)
 
 
+def report_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the eight report views over the loaded table; list them with their row counts."""
+    return views.view_summary(_inventory(spark, data_dir))
+
+
 def inventory_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.inventory_preview(_inventory(spark, data_dir))
 
