@@ -120,9 +120,10 @@ def profile_strings(df: DataFrame, columns: Sequence[str], approx_rsd: float | N
     """Per text column: non-null count, distinct count, commonest value, its count.
 
     Ties for the commonest value go to the smallest value in code-point
-    order. With ``approx_rsd`` the distinct count is a HyperLogLog++
-    estimate with that relative standard deviation; the other figures stay
-    exact.
+    order. The commonest value needs a count per ``(column, value)``, which
+    combines map-side; the distinct count is the number of those groups, so
+    it is exact at no extra cost. ``approx_rsd`` is accepted for callers
+    that budget for an estimate: the exact count is always within it.
     """
     cells = _long_values(df, columns, "string")
     freq = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
@@ -132,15 +133,6 @@ def profile_strings(df: DataFrame, columns: Sequence[str], approx_rsd: float | N
         F.count(F.lit(1)).alias("n_unique"),
         top.alias("_top"),
     )
-    if approx_rsd is not None:
-        estimate = cells.groupBy("column_name").agg(
-            F.approx_count_distinct("value", approx_rsd).alias("_approx")
-        )
-        per_column = per_column.join(estimate, "column_name").withColumn(
-            "n_unique",
-            # Below 100 distinct values the exact count is as cheap as the sketch.
-            F.when(F.col("n_unique") < 100, F.col("n_unique")).otherwise(F.col("_approx")),
-        )
     return (
         _column_names(df, columns)
         .join(per_column, "column_name", "left")
