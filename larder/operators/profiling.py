@@ -9,6 +9,7 @@ grouped aggregates combine map-side before shuffling.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -161,38 +162,75 @@ QUARTILES = (0.25, 0.5, 0.75)
 QUARTILE_NAMES = ("p25", "p50", "p75")
 
 
-def _exact_quartiles(cells: DataFrame) -> DataFrame:
-    """Linear-interpolation quartiles from a histogram of distinct values.
+def _exact_quartiles(cells: DataFrame, accuracy: int = 100_000) -> DataFrame:
+    """Linear-interpolation quartiles, exact, without one task per column.
 
-    Values are first counted per ``(column_name, value)``, which combines
-    map-side, so repeated values never travel. A running count over each
-    column's distinct values then locates the order statistics at
-    ``q * (n - 1)``. Only distinct values meet in one task per column;
-    ``profile_numeric(approx=True)`` avoids even that.
+    The order statistics at ``q * (n - 1)`` are found by distributed
+    selection: a quantile sketch (relative rank error ``1 / accuracy``,
+    combined map-side) brackets each one between two values; one aggregate
+    counts the values below and inside each bracket, which proves the
+    wanted ranks lie inside (a bracket that misses, possible for tiny
+    columns, is widened to the whole column); only the distinct values
+    inside a bracket, about ``8 n / accuracy`` of them, then meet in one
+    task for a running count. The bracket table has three rows per column,
+    so broadcasting it is bounded by the schema, not the data.
     """
-    hist = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
-    upto = Window.partitionBy("column_name").orderBy("value").rowsBetween(
+    spark = cells.sparkSession
+    margin = 4.0 / accuracy
+    probs = sorted({min(1.0, max(0.0, q + d)) for q in QUARTILES for d in (-margin, margin)})
+    sketch = cells.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("value", probs, accuracy).alias("cut")
+    )
+    rows = []
+    for r in sketch.collect():
+        n, cut = r["n"], dict(zip(probs, r["cut"]))
+        for j, q in enumerate(QUARTILES):
+            pos = q * (n - 1)
+            lower = cut[min(1.0, max(0.0, q - margin))]
+            upper = cut[min(1.0, max(0.0, q + margin))]
+            rows.append((r["column_name"], j, math.floor(pos), math.ceil(pos), pos - math.floor(pos), lower, upper))
+    schema = "column_name string, _j int, _lo long, _hi long, _t double, _lower double, _upper double"
+    brackets = spark.createDataFrame(rows, schema)
+    value = F.col("value")
+    inside = (value >= F.col("_lower")) & (value <= F.col("_upper"))
+    checked = (
+        cells.join(F.broadcast(brackets), "column_name")
+        .groupBy("column_name", "_j")
+        .agg(F.count_if(value < F.col("_lower")).alias("_below"), F.count_if(inside).alias("_inside"))
+    )
+    ranks = {(c, j): (lo, hi) for c, j, lo, hi, _t, _lower, _upper in rows}
+    ok = {}
+    for r in checked.collect():
+        lo, hi = ranks[(r["column_name"], r["_j"])]
+        if r["_below"] <= lo and hi < r["_below"] + r["_inside"]:
+            ok[(r["column_name"], r["_j"])] = r["_below"]
+    widened = [
+        (c, j, lo, hi, t, lower, upper, ok[(c, j)])
+        if (c, j) in ok
+        else (c, j, lo, hi, t, float("-inf"), float("inf"), 0)
+        for c, j, lo, hi, t, lower, upper in rows
+    ]
+    brackets = spark.createDataFrame(widened, schema + ", _below long")
+    hist = (
+        cells.join(F.broadcast(brackets), "column_name")
+        .where(inside)
+        .groupBy("column_name", "_j", "value")
+        .agg(F.count(F.lit(1)).alias("_n"), F.first("_lo").alias("_lo"), F.first("_hi").alias("_hi"),
+             F.first("_t").alias("_t"), F.first("_below").alias("_below"))
+    )
+    upto = Window.partitionBy("column_name", "_j").orderBy("value").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    hist = hist.withColumn("_cum", F.sum("_n").over(upto)).withColumn(
-        "_total", F.sum("_n").over(Window.partitionBy("column_name"))
+    hist = hist.withColumn("_cum", F.sum("_n").over(upto) + F.col("_below"))
+    per_quartile = hist.groupBy("column_name", "_j").agg(
+        F.min(F.when(F.col("_cum") > F.col("_lo"), value)).alias("_vlo"),
+        F.min(F.when(F.col("_cum") > F.col("_hi"), value)).alias("_vhi"),
+        F.first("_t").alias("_t"),
     )
-    aggs = []
-    for j, q in enumerate(QUARTILES):
-        pos = F.lit(q) * (F.col("_total") - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        aggs += [
-            F.min(F.when(F.col("_cum") > lo, F.col("value"))).alias(f"_lo{j}"),
-            F.min(F.when(F.col("_cum") > hi, F.col("value"))).alias(f"_hi{j}"),
-            F.first(pos - lo).alias(f"_t{j}"),
-        ]
-    per_column = hist.groupBy("column_name").agg(*aggs)
-    return per_column.select(
-        "column_name",
-        *[
-            (F.col(f"_lo{j}") + (F.col(f"_hi{j}") - F.col(f"_lo{j}")) * F.col(f"_t{j}")).alias(name)
-            for j, name in enumerate(QUARTILE_NAMES)
-        ],
+    interpolated = (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_t")).alias("_p")
+    per_quartile = per_quartile.select("column_name", "_j", interpolated)
+    return per_quartile.groupBy("column_name").agg(
+        *[F.max(F.when(F.col("_j") == j, F.col("_p"))).alias(name) for j, name in enumerate(QUARTILE_NAMES)]
     )
 
 
