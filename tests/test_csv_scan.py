@@ -65,3 +65,20 @@ def test_quoting_tokens_and_headers(spark):
     assert got[2]["expiration_date"] == "1/3/2024" and got[2]["date_received"] == "1/1/2024"
     assert got[5]["product_name"] is None and got[5]["last_order_date"] == "a,b"
     assert malformed_lines(df).collect()[0]["fields"] == 9
+
+
+def test_csv_files_read_from_disk_match_lines(spark, scratch):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    lines = spark.read.parquet(os.path.join(data_dir, "stock_csv_lines.parquet"))
+    rows = sorted((r["file_name"], r["line_no"], r["line"]) for r in lines.collect())
+    for name in sorted({f for f, _, _ in rows}):
+        with open(os.path.join(scratch, name), "w", encoding="utf-8", newline="\n") as out:
+            out.write("\n".join(text for f, _, text in rows if f == name) + "\n")
+    from larder.sources.csv_text import lines_from_files
+
+    from_files = parse_lines(lines_from_files(spark, scratch))
+    want = queries.csv_scan(spark, data_dir).drop("line_no")
+    got = from_files.drop("line_no")
+    got_rows = sorted((tuple(r[1:]) + (os.path.basename(r[0]),) for r in got.collect()), key=repr)
+    want_rows = sorted((tuple(r[1:]) + (r[0],) for r in want.collect()), key=repr)
+    assert got_rows == want_rows
