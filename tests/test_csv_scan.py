@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from testdata import data_root
 from larder import queries
 from larder.schema import INVENTORY_COLUMNS, canonical_name
 from larder.sources.csv_text import MISSING_TOKENS, malformed_lines, parse_lines

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import types as T
 
-from conftest import data_root
+from testdata import data_root
 from knn_brute import brute_knn
 from larder import queries
 from larder.operators.imputation import impute_knn

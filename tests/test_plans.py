@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from testdata import data_root
 from larder import queries
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
