@@ -52,6 +52,24 @@ class TextEncoder(dict):
         self._flat = np.zeros(0, np.uint32)
         self._starts = np.zeros(0, np.int64)
         self._sizes = np.zeros(0, np.int64)
+        self._uses = np.zeros(0, np.int32)
+
+    def _forget(self) -> None:
+        """Drop the words met once, and the rarest of the others if they still fill half the table."""
+        least = max(2, int(np.partition(self._uses, -WORDS_KEPT // 2)[-WORDS_KEPT // 2]) + 1)
+        kept = np.flatnonzero(self._uses >= least)
+        words = np.array([None, *self], object)[1:][kept]  # a word's place is its number
+        flat, sizes = self._gather(kept), self._sizes[kept]
+        self._reset()
+        self.update(zip(words, range(len(words)), strict=True))
+        self._flat, self._sizes, self._starts = flat, sizes, np.cumsum(sizes) - sizes
+        self._uses = np.zeros(len(kept), np.int32)
+
+    def _gather(self, numbers: np.ndarray) -> np.ndarray:
+        """The ids of the words with these numbers, in a row."""
+        sizes = self._sizes[numbers]
+        ends = np.cumsum(sizes)
+        return self._flat[np.repeat(self._starts[numbers] - (ends - sizes), sizes) + np.arange(sizes.sum())]
 
     def __missing__(self, word) -> int:
         number = self[word] = len(self)
@@ -75,7 +93,7 @@ class TextEncoder(dict):
     def encode(self, texts: list[str], end: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many each text has; ``end`` is added to each text."""
         if len(self) > WORDS_KEPT:
-            self._reset()
+            self._forget()
         numbers, counts = [], []
         close = np.array([] if end is None else [self._end(end)], np.int64)
         for text in texts:
@@ -92,11 +110,11 @@ class TextEncoder(dict):
         if self._fresh:
             self._learn()
         found = np.concatenate(numbers) if numbers else np.zeros(0, np.int64)
-        sizes = self._sizes[found]
-        ends = np.cumsum(sizes)
-        ids = self._flat[np.repeat(self._starts[found] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
-        at = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(np.array(counts, np.int64))])]
-        return ids, np.diff(at)
+        uses = np.bincount(found, minlength=len(self)).astype(np.int32)
+        uses[: len(self._uses)] += self._uses
+        self._uses = uses
+        at = np.concatenate([[0], np.cumsum(self._sizes[found])])[np.cumsum([0, *counts])]
+        return self._gather(found), np.diff(at)
 
     def _end(self, token: int) -> int:
         """A word that stands for one given token id."""
