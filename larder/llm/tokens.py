@@ -14,11 +14,28 @@ from functools import lru_cache
 
 import numpy as np
 
-WORDS_KEPT = 700_000
+WORDS_KEPT = 900_000
 #: A space between two characters that are not white space always starts a word.
 BREAK = re.compile(r"(?<=\S) (?=\S)")
-RUN = re.compile(r"\s\s")
+#: White space beside blanks and line ends, and the pairs of those two.
+OTHER_SPACES = "\t\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
+RUNS = ("  ", "\n\n", " \n", "\n ", *OTHER_SPACES)
 MARKS = ".,"
+#: One word to every splitting pattern; the model can be asked about it directly.
+LETTERS = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
+
+def _byte_letters() -> dict[int, int]:
+    """The character that stands for each byte in a byte-level vocabulary.
+
+    Printable bytes stand for themselves, the others for what follows 255.
+    """
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: b for b in printable} | {b: 256 + k for k, b in enumerate(others)}
+
+
+BYTE_LETTERS = _byte_letters()
 
 
 class TextEncoder(dict):
@@ -30,6 +47,7 @@ class TextEncoder(dict):
 
         super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
+        self._model = self._tokenizer.model
         parts = json.loads(definition)
         before = parts["pre_tokenizer"] or {}
         self._by_word = (
@@ -79,10 +97,15 @@ class TextEncoder(dict):
     def _learn(self) -> None:
         """Ask for the new words; one that ends in a comma or stop is asked about without it."""
         bare = {w[:-1] if w[-1:] in MARKS and w[-2:-1].isalpha() else w for w in self._fresh}
-        asked = [*bare, *MARKS]
-        found = {
-            w: e.ids for w, e in zip(asked, self._tokenizer.encode_batch_fast(asked, add_special_tokens=False), strict=True)
-        }
+        found, asked = {}, [*MARKS]
+        for word in bare:
+            if self._by_word and LETTERS.fullmatch(word):
+                spelled = word.encode().decode("latin-1").translate(BYTE_LETTERS)
+                found[word] = [t.id for t in self._model.tokenize(spelled)]
+            else:
+                asked.append(word)
+        encoded = self._tokenizer.encode_batch_fast(asked, add_special_tokens=False)
+        found |= {w: e.ids for w, e in zip(asked, encoded, strict=True)}
         ids = [found[w] if w in bare else found[w[:-1]] + found[w[-1]] for w in self._fresh]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         self._starts = np.concatenate([self._starts, len(self._flat) + np.cumsum(sizes) - sizes])
@@ -103,7 +126,7 @@ class TextEncoder(dict):
             elif not self._by_word or (self._added and self._added.search(text)):
                 first = [self[(text,)]]
             else:
-                start, *rest = BREAK.split(text) if RUN.search(text) else text.split(" ")
+                start, *rest = BREAK.split(text) if any(x in text for x in RUNS) else text.split(" ")
                 first = [self[(start,)]]
             numbers += [np.array(first, np.int64), np.fromiter(map(self.__getitem__, rest), np.int64, len(rest)), close]
             counts.append(len(first) + len(rest) + len(close))
