@@ -94,6 +94,8 @@ def publish_checked(
     on_violation: str = FAIL,
 ) -> RefreshResult:
     """Validate cleaned rows, then replace the target (and quarantine) contents."""
+    if on_violation == QUARANTINE and quarantine is None:
+        raise ValueError("name a quarantine table, or rows that break the contract would be lost")
     spark = cleaned.sparkSession
     staged = materialise(cleaned.withColumn("_broken", broken_rules()))
     ok = F.size("_broken") == 0
@@ -111,8 +113,7 @@ def publish_checked(
         bad_rows = staged.where(~ok).select(*key_columns, F.explode("_broken").alias("b"))
         snapshots.replace(bad_rows.select(*key_columns, "b.column_name", "b.rule"), quarantine, q_schema)
     version = snapshots.commit_replace(spark, target, part, INVENTORY_SCHEMA, run_id)
-    staged.unpersist()
-    return RefreshResult(loaded=good, quarantined=bad if quarantine is not None else 0, version=version)
+    return RefreshResult(loaded=good, quarantined=bad, version=version)
 
 
 def refresh(
@@ -160,42 +161,44 @@ def refresh_from_csv(
 def single_run(spark: SparkSession, target: str, stale_after_seconds: float = 300.0, beat_seconds: float = 30.0):
     """Allow one active run per target.
 
-    Each run creates its own lock record and rewrites it every
-    ``beat_seconds`` while it runs. A record not rewritten for
-    ``stale_after_seconds`` belongs to a run that died, so a restart needs
-    no manual cleanup; a live record of an earlier-starting run makes this
-    run back off. A run removes only its own record.
+    The run that creates the target's lock record holds the lock, and touches
+    the record every ``beat_seconds``. A record untouched for
+    ``stale_after_seconds`` belongs to a run that died: the next run renames
+    it out of the way, which only one can do, so no manual cleanup is needed.
     """
     fs = ClusterFs(spark, target)
-    folder = f"{target}/_locks"
+    lock = f"{target}/_locks/active.json"
     me = snapshots.new_run_id()
-    mine = f"{folder}/{me}.json"
+    if not fs.create_exclusive(lock, json.dumps({"run_id": me})):
+        _retire_stale(fs, lock, stale_after_seconds, target)
+        if not fs.create_exclusive(lock, json.dumps({"run_id": me})):
+            raise RuntimeError(f"another refresh of {target} is starting")
     stop = threading.Event()
 
     def beat() -> None:
         while not stop.wait(beat_seconds):
-            fs.overwrite(mine, json.dumps({"beat": time.time()}))
+            fs.touch(lock)
 
-    fs.create_exclusive(mine, json.dumps({"beat": time.time()}))
     beater = threading.Thread(target=beat, daemon=True)
     beater.start()
     try:
-        now = time.time()
-        for name in fs.list_names(folder):
-            other = name[: -len(".json")]
-            if other == me or not name.endswith(".json"):
-                continue
-            try:
-                last = json.loads(fs.read_text(f"{folder}/{name}"))["beat"]
-            except Exception:
-                continue
-            if now - last < stale_after_seconds and other < me:
-                raise RuntimeError(f"another refresh of {target} is running ({other})")
         yield me
     finally:
         stop.set()
         beater.join()
-        fs.delete(mine)
+        if fs.exists(lock) and json.loads(fs.read_text(lock))["run_id"] == me:
+            fs.delete(lock)
+
+
+def _retire_stale(fs: ClusterFs, lock: str, stale_after_seconds: float, target: str) -> None:
+    """Move a dead run's lock aside; raise if its run is alive."""
+    owner = json.loads(fs.read_text(lock))["run_id"]
+    if fs.age_seconds(lock) < stale_after_seconds:
+        raise RuntimeError(f"another refresh of {target} is running ({owner})")
+    aside = lock.replace("active.json", f"dead-{snapshots.new_run_id()}.json")
+    if fs.rename(lock, aside) and json.loads(fs.read_text(aside))["run_id"] != owner:
+        fs.rename(aside, lock)  # a new run had taken over in between
+        raise RuntimeError(f"another refresh of {target} is running")
 
 
 def run_scheduled(

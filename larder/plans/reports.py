@@ -382,16 +382,17 @@ def category_supplier_id_diversity(inv: DataFrame) -> DataFrame:
     return _distinct_per_category(inv, "supplier_id")
 
 
-def category_supplier_diversity_approx(inv: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct supplier names per category (HyperLogLog++).
+def category_supplier_diversity_approx(inv: DataFrame, size_log2: int = 14) -> DataFrame:
+    """Estimated distinct supplier names per category, from one sketch each.
 
-    For tables too large for an exact distinct count: one fixed-size sketch
-    per category instead of a shuffle of every (category, name) pair. With
-    ``rsd=0.01`` the estimate is well within 5% and exact for small counts.
+    For tables too large for an exact distinct count: a sketch of fixed size
+    per category instead of a shuffle of every (category, name) pair. Counts
+    of some hundreds are exact, since small sketches keep the names' hashes;
+    larger ones are within about 1%.
     """
     return (
         inv.groupBy("category")
-        .agg(F.approx_count_distinct("supplier_name", rsd).alias("total"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("supplier_name", size_log2)).alias("total"))
         .orderBy(F.col("total").desc(), F.col("category"))
     )
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import cleaning, contract, imputation, profiling
-from larder.plans import refresh, reports, views
+from larder.plans import audits, refresh, reports, views
 from larder.schema import (
     INVENTORY_COLUMNS,
     RAW_DATA_COLUMNS,
@@ -26,6 +26,7 @@ from larder.sources.tables import (
     INVENTORY,
     MEASURES,
     RAW_EXPORT,
+    STATUS_EXPORTS,
     read_table,
     table_scan as _table_scan,
 )
@@ -387,3 +388,23 @@ def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.warehouse_scorecard(_inventory(spark, data_dir))
+
+
+def supplier_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.supplier_identity_conflicts(_inventory(spark, data_dir))
+
+
+def status_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.status_spelling_audit(_inventory(spark, data_dir))
+
+
+def late_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late files of both kinds of export."""
+    statuses = read_table(spark, data_dir, STATUS_EXPORTS)
+    return audits.late_export_files(_raw(spark, data_dir), RAW_EXPORT).union(
+        audits.late_export_files(statuses, STATUS_EXPORTS)
+    )
+
+
+def supplier_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.supplier_replacements(_inventory(spark, data_dir))

@@ -9,8 +9,8 @@ snapshot table instead keeps:
 
 A version lists the data folders that make up the table and its declared
 schema. Writers first write their data folder, then create the next
-version's record; creating a record either succeeds whole or not at all,
-and two writers racing for one version cannot both win. Readers read the
+version's record; a record appears whole or not at all, and of two writers racing
+for one version the slower starts again from the other's. Readers read the
 folders of the newest record only, so they never see a partly written
 table, and a run that died mid-write leaves an unreferenced folder that
 no reader ever sees. Replacing the contents is a new version listing only
@@ -32,10 +32,6 @@ COMMITS = "_commits"
 DATA = "data"
 
 
-class CommitConflict(RuntimeError):
-    """Another writer committed the same version first."""
-
-
 def new_run_id() -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
@@ -58,20 +54,29 @@ def exists(spark: SparkSession, table: str) -> bool:
     return latest_commit(spark, table) is not None
 
 
-def _commit(spark: SparkSession, table: str, parts: list[str], schema: T.StructType, run_id: str) -> int:
+def _commit(
+    spark: SparkSession, table: str, part: str | None, schema: T.StructType, run_id: str, keep_parts: bool
+) -> int:
+    """Commit the version after the newest one; start again from the newest if another writer was faster."""
     fs = ClusterFs(spark, table)
-    versions = _versions(fs, table)
-    version = versions[-1] + 1 if versions else 0
-    record = {"version": version, "run_id": run_id, "parts": parts, "schema": schema.json()}
-    if not fs.create_exclusive(f"{table}/{COMMITS}/{version:020d}.json", json.dumps(record)):
-        raise CommitConflict(f"version {version} of {table} was committed by another writer")
-    return version
+    while True:
+        newest = latest_commit(spark, table)
+        version = newest["version"] + 1 if newest else 0
+        parts = list(newest["parts"]) if newest and keep_parts else []
+        record = {
+            "version": version,
+            "run_id": run_id,
+            "parts": parts + ([part] if part else []),
+            "schema": schema.json(),
+        }
+        if fs.create_exclusive(f"{table}/{COMMITS}/{version:020d}.json", json.dumps(record)):
+            return version
 
 
 def create(spark: SparkSession, table: str, schema: T.StructType) -> None:
     """Create an empty table with a declared schema unless it exists."""
     if not exists(spark, table):
-        _commit(spark, table, [], schema, new_run_id())
+        _commit(spark, table, None, schema, new_run_id(), keep_parts=True)
 
 
 def schema_of(spark: SparkSession, table: str) -> T.StructType:
@@ -110,14 +115,12 @@ def write_part(df: DataFrame, table: str, schema: T.StructType, run_id: str) ->
 
 def commit_replace(spark: SparkSession, table: str, part: str, schema: T.StructType, run_id: str) -> int:
     """Make ``part`` the whole table."""
-    return _commit(spark, table, [part], schema, run_id)
+    return _commit(spark, table, part, schema, run_id, keep_parts=False)
 
 
 def commit_append(spark: SparkSession, table: str, part: str, schema: T.StructType, run_id: str) -> int:
     """Add ``part`` to the table's current folders."""
-    commit = latest_commit(spark, table)
-    parts = list(commit["parts"]) if commit else []
-    return _commit(spark, table, parts + [part], schema, run_id)
+    return _commit(spark, table, part, schema, run_id, keep_parts=True)
 
 
 def replace(df: DataFrame, table: str, schema: T.StructType | None = None) -> int:

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("stock_raw", "stock_loaded", "stock_measures", "stock_csv_lines")
+TABLES = ("stock_raw", "stock_loaded", "stock_measures", "stock_csv_lines", "stock_status_exports")
 
 
 def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:

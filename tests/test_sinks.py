@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from larder.plans import refresh
 from larder.schema import INVENTORY_SCHEMA
 from larder.sources import sinks, snapshots
 
@@ -60,3 +61,39 @@ def test_uncommitted_write_is_invisible(spark, scratch):
     assert _names(spark, table) == ["a"]
     sinks.table_full_refresh(_rows(spark, ["b"]), table)
     assert _names(spark, table) == ["b"]
+
+
+def test_appends_at_once_keep_both(spark, scratch, monkeypatch):
+    table = os.path.join(scratch, "inv")
+    sinks.table_append(_rows(spark, ["a"]), table)
+    newest, raced = snapshots.latest_commit, []
+
+    def overtaken(session, path):
+        found = newest(session, path)
+        if not raced and found["version"] == 1:
+            raced.append(True)  # another writer commits between reading and committing
+            sinks.table_append(_rows(spark, ["b"]), table)
+        return found
+
+    part = snapshots.write_part(_rows(spark, ["c"]), table, INVENTORY_SCHEMA, "late")
+    monkeypatch.setattr(snapshots, "latest_commit", overtaken)
+    snapshots.commit_append(spark, table, part, INVENTORY_SCHEMA, "late")
+    assert raced
+    assert _names(spark, table) == ["a", "b", "c"]
+
+
+def test_stop_while_writing_a_commit_leaves_the_table_readable(spark, scratch):
+    table = os.path.join(scratch, "inv")
+    sinks.table_append(_rows(spark, ["a"]), table)
+    # what a stop in the middle leaves: a record under its draft name, cut short
+    draft = os.path.join(table, snapshots.COMMITS, ".00000000000000000002.json.0123abcd")
+    with open(draft, "w") as file:
+        file.write('{"version": 2, "par')
+    assert _names(spark, table) == ["a"]
+    sinks.table_append(_rows(spark, ["b"]), table)
+    assert _names(spark, table) == ["a", "b"]
+
+
+def test_quarantine_needs_a_table(spark, scratch):
+    with pytest.raises(ValueError):
+        refresh.publish_checked(_rows(spark, ["a"]), [], os.path.join(scratch, "inv"), on_violation=refresh.QUARANTINE)
