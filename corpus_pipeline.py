@@ -29,8 +29,8 @@ def drop_low_scores(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Documents that the quality classifier, trained on all labels, takes for good ones."""
     every = read_table(spark, sf_dir, "documents")
     model = quality_classifier.train(every, read_table(spark, sf_dir, "labels"), "quality")
-    scored = quality_classifier.score_quality(docs, model, docs.columns)
-    return scored.where(F.col("score") >= GOOD_ENOUGH).select(*docs.columns)
+    scored = quality_classifier.score_quality(docs, model, docs.columns, "__score")
+    return scored.where(F.col("__score") >= GOOD_ENOUGH).select(*docs.columns)
 
 
 def drop_rule_breakers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

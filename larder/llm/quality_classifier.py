@@ -152,8 +152,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str, key: str = "doc_id", p
     return fit(*sampled_texts(docs, chosen, key, label))
 
 
-def score_quality(docs: DataFrame, model: QualityModel, keep: list[str]) -> DataFrame:
-    """The ``keep`` columns and ``score``, 0 to 1: how likely label 1 is.
+def score_quality(docs: DataFrame, model: QualityModel, keep: list[str], name: str = "score") -> DataFrame:
+    """The ``keep`` columns and the score under ``name``, 0 to 1: how likely label 1 is.
 
     Every whole text is scored. Null, empty and blank texts all get the
     model's prior.
@@ -163,4 +163,4 @@ def score_quality(docs: DataFrame, model: QualityModel, keep: list[str]) -> Data
         table = WordTable(model.measure)
         return lambda texts: [model.score(*table.look_up(texts))]
 
-    return map_texts(docs, keep, "score double", make)
+    return map_texts(docs, keep, f"{name} double", make)
