@@ -21,7 +21,7 @@ SPACES = " \t\n\r\x0b\x0c"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
 #: A limit lies this many times the middle half's width beyond its edge, and the slack further out.
 SPREAD = 4.0
-SLACK = {"symbol_share": 0.03, "dup_line_share": 0.3, "repeat_share": 0.2, "word_length": 4.0}
+SLACK = {"symbol_share": 0.03, "dup_line_share": 0.5, "repeat_share": 0.3, "word_length": 4.0}
 LEAST_DOCS = 100
 
 
