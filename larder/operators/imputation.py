@@ -10,80 +10,67 @@ eligible donor gets the mean of ``f`` over all present values.
 Exact search without comparing every receiver with every donor:
 
 * **Classes.** A receiver's present features ``R`` and a donor's present
-  features ``P`` fix the shared set ``S = R & P``. For one ``(f, R, S)``
-  class the distance is an ordinary scaled Euclidean distance in ``|S|``
-  dimensions, so each class is a plain k-nearest-neighbour search and the
-  answer is the best ``k`` over the receiver's classes.
-* **Copies.** Donors identical on every feature but ``f`` are equally far
-  from every receiver, so only the ``k`` with the smallest order keys can
-  ever be chosen; the rest are dropped before any join. Receivers are
-  searched once per distinct vector. A group of identical rows holding a
-  third of the table therefore costs ``k`` donors and one search.
-* **Grid.** Each class is cut into a uniform grid whose cell widths come
-  from the class's robust spread and size, aiming at about ``k`` donors
-  per cell. A receiver first meets the donors in the cells around its own
-  (an equi-join on cell coordinates). Its result is final when it has ``k``
-  candidates and the ``k``-th distance is no larger than the distance to
-  the nearest unexplored cell, so no unseen donor can be nearer (or tie
-  with it). Unresolved receivers retry with a three times wider ring; a
-  ring that would cover more cells than the class spans compares with the
-  whole class instead. The answer is exact whatever the data.
-
-Squared distances are compared in decimal, scaled to a common
-denominator, so distances that are equal in exact arithmetic tie exactly
-and the order key decides.
-
-``block_by`` restricts donors to rows with the same value of a column
-(null forming its own block), which splits very large tables into
-independent searches; answers may differ from the unblocked search.
+  features ``P`` fix the shared set ``S = R & P``. Within one ``(f, R, S)``
+  class the distance is an ordinary Euclidean distance over ``S``, so each
+  class is a plain search and the answer is the best ``k`` over the
+  receiver's classes. Only the patterns of gaps that occur make classes.
+* **Copies.** Donors of a class that agree on ``S`` are equally far from
+  every receiver, so the ``k`` with the smallest order keys stand for all
+  of them, and receivers that agree on ``S`` are searched for once.
+* **Boxes.** The donors of a class are cut into cells, and each cell with
+  more than ``LEAF_ROWS`` donors is cut again. A cell keeps the bounding box
+  and number of its donors. A receiver goes down the levels together with
+  the cells that may hold a neighbour: once cells with ``k`` donors lie
+  wholly within some distance, every cell that begins beyond it is left
+  out. Only the donors of the cells that remain are compared one by one.
+
+Coordinates are counted in the smallest decimal unit that the data use, so
+differences of values such as 0.7 and 0.6 are whole numbers and equal
+distances tie exactly. Values with more than nine decimals, and squared
+distances above 2^53 units, are compared in double precision. An infinite
+value is farther from every finite one than those are from each other, and
+at distance zero from itself.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Sequence
 from functools import reduce
+from operator import add
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from larder.functions.columns import is_missing
+from larder.workspace import checkpointed
 
 KEY, BLOCK, TARGET, VALUE = "_key", "_blk", "_f", "_val"
 RMASK, SMASK = "_r", "_s"
+CLASS = [BLOCK, TARGET, RMASK, SMASK]
+PATH, PARENT, ROWS = "_path", "_parent", "_n"
 
-# Squared distances are compared as decimals with this many places.
-DIST_TYPE = "decimal(38,6)"
-COORD_TYPE = "decimal(30,10)"
+# Cells with more donors than this (or than k) are cut again.
+LEAF_ROWS = 32
+# About how many cells one cut makes.
+CELLS_PER_CUT = 16
+MAX_DECIMALS = 9
+# Coordinates beyond this, infinite ones included, count as this far out:
+# their squares still fit a double.
+FARTHEST = 1e150
 
-# Widest ring of grid cells probed by an equi-join; receivers still
-# unresolved beyond it (outliers far from any donor) are compared with the
-# whole of their classes instead, which keeps the generated plan small.
-MAX_RING_CELLS = 125
 
+def _columns(prefix: str, m: int) -> list[str]:
+    return [f"{prefix}{i}" for i in range(m)]
 
-def _x(i: int) -> str:
-    return f"_x{i}"
 
+def _sum(terms: Sequence[Column]) -> Column:
+    return reduce(add, terms)
 
-def _c(i: int) -> str:
-    return f"_c{i}"
 
-
-def _mask(bits: Sequence[Column]) -> Column:
-    return reduce(lambda a, b: a + b, [F.when(bit, F.lit(1 << i)).otherwise(F.lit(0)) for i, bit in enumerate(bits)])
-
-
-def _materialise(df: DataFrame) -> DataFrame:
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def _v(i: int) -> str:
-    return f"_v{i}"
+def _has(mask: str, i: int) -> Column:
+    return F.col(mask).bitwiseAND(F.lit(1 << i)) != 0
 
 
 def _features_table(df: DataFrame, features: Sequence[str], order_key: str, block_by: str | None) -> DataFrame:
@@ -94,185 +81,130 @@ def _features_table(df: DataFrame, features: Sequence[str], order_key: str, bloc
         )
     else:
         block = F.lit(0)
+    values = [F.when(~is_missing(c, df.schema[c].dataType), F.col(c).cast("double")) for c in features]
     return df.select(
-        F.col(order_key).alias(KEY),
-        block.alias(BLOCK),
-        *[
-            F.when(~is_missing(c, df.schema[c].dataType), F.col(c).cast("double")).alias(_x(i))
-            for i, c in enumerate(features)
-        ],
+        F.col(order_key).alias(KEY), block.alias(BLOCK), *[v.alias(f"_x{i}") for i, v in enumerate(values)]
     )
 
 
-def _per_target(base: DataFrame, m: int, present: bool) -> DataFrame:
+def _decimals(base: DataFrame, m: int) -> int | None:
+    """The most decimals any value is written with; None if above ``MAX_DECIMALS``."""
+
+    def written_with(x: Column) -> Column:
+        fits = [F.when(F.rint(x * 10.0**d) / 10.0**d == x, F.lit(d)) for d in range(MAX_DECIMALS + 1)]
+        return F.when(x.isNotNull(), F.coalesce(*fits, F.lit(MAX_DECIMALS + 1)))
+
+    most = base.agg(*[F.max(written_with(F.col(x))).alias(x) for x in _columns("_x", m)]).first()
+    found = max((d for d in most if d is not None), default=0)
+    return found if found <= MAX_DECIMALS else None
+
+
+def _per_target(base: DataFrame, m: int, present: bool, decimals: int | None) -> DataFrame:
     """One row per (row, target feature) where the target is present/missing.
 
-    The target's own coordinate is blanked: it plays no part in distances.
+    ``_v*`` are the coordinates and ``RMASK`` tells which are known; the
+    others, and the target's own, which plays no part in distances, are 0.
     """
-    pick = F.explode(
-        F.array(
-            *[
-                F.when(F.col(_x(f)).isNotNull() if present else F.col(_x(f)).isNull(), F.struct(F.lit(f).alias(TARGET), F.col(_x(f)).alias(VALUE)))
-                for f in range(m)
-            ]
-        )
-    )
-    rows = base.select(KEY, BLOCK, *[_x(i) for i in range(m)], pick.alias("_t")).where(F.col("_t").isNotNull())
-    rows = rows.select(KEY, BLOCK, "_t.*", *[_x(i) for i in range(m)])
-    blanked = {_x(i): F.when(F.col(TARGET) == i, F.lit(None).cast("double")).otherwise(F.col(_x(i))) for i in range(m)}
-    rows = rows.withColumns(blanked)
-    # Vector keys: NaN stands for a missing coordinate, so equal vectors
-    # (gaps included) match in plain equi-joins.
-    keys = {_v(i): F.coalesce(F.col(_x(i)), F.lit(float("nan"))) for i in range(m)}
-    return rows.withColumns(keys).withColumn(RMASK, _mask([F.col(_x(i)).isNotNull() for i in range(m)]))
-
-
-def _donor_classes(donors: DataFrame, m: int) -> DataFrame:
-    """Each donor once per receiver class R it can serve, with S = R & P."""
-    options = []
-    for r in range(1, 1 << m):
-        target_free = F.lit(r).bitwiseAND(F.pow(F.lit(2), F.col(TARGET)).cast("int")) == 0
-        shared = F.col(RMASK).bitwiseAND(F.lit(r))
-        options.append(F.when(target_free & (shared != 0), F.struct(F.lit(r).alias("_cr"), shared.alias("_cs"))))
-    exploded = donors.select("*", F.explode(F.array(*options)).alias("_cls")).where(F.col("_cls").isNotNull())
-    return exploded.withColumns({RMASK: F.col("_cls._cr"), SMASK: F.col("_cls._cs")}).drop("_cls")
-
-
-def _receiver_classes(receivers: DataFrame, m: int) -> DataFrame:
-    """Each distinct receiver vector once per non-empty S within its R."""
-    options = [
-        F.when((F.col(RMASK).bitwiseAND(F.lit(s)) == F.lit(s)), F.lit(s)) for s in range(1, 1 << m)
+    xs = _columns("_x", m)
+    wanted = [
+        F.when(F.col(x).isNotNull() if present else F.col(x).isNull(), F.struct(F.lit(i).alias(TARGET), F.col(x).alias(VALUE)))
+        for i, x in enumerate(xs)
     ]
-    out = receivers.select("*", F.explode(F.array(*options)).alias(SMASK))
-    return out.where(F.col(SMASK).isNotNull())
-
-
-def _dims(m: int) -> list[Column]:
-    """Whether each feature belongs to the class's shared set S."""
-    return [F.col(SMASK).bitwiseAND(F.lit(1 << i)) != 0 for i in range(m)]
-
-
-def _factor(m: int) -> Column:
-    """lcm(1..m) * m / |S|: a whole number, so scaled distances stay exact."""
-    return (F.lit(_scale(m) * m) / F.bit_count(F.col(SMASK))).cast("int")
-
-
-def _scale(m: int) -> int:
-    """Common denominator for m / p, p = 1..m."""
-    return math.lcm(*range(1, m + 1))
-
-
-def _grid(donor_cls: DataFrame, m: int, k: int) -> DataFrame:
-    """Cell widths and donor cell ranges per (block, f, R, S) class."""
-    class_keys = [BLOCK, TARGET, RMASK, SMASK]
-    spread = []
-    for i in range(m):
-        spread += [
-            F.percentile_approx(_x(i), [0.05, 0.95], 1000).alias(f"_q{i}"),
-            F.min(_x(i)).alias(f"_min{i}"),
-            F.max(_x(i)).alias(f"_max{i}"),
-        ]
-    stats = donor_cls.groupBy(*class_keys).agg(F.count(F.lit(1)).alias("_n"), *spread)
-    dims = F.bit_count(F.col(SMASK))
-    per_dim = F.greatest(F.lit(1.0), F.floor(F.pow(F.col("_n") / F.lit(k), F.lit(1.0) / dims)))
-    cols = []
-    for i in range(m):
-        width = (F.col(f"_q{i}")[1] - F.col(f"_q{i}")[0]) / per_dim
-        width = F.when(width.isNull() | (width <= 0), F.lit(1.0)).otherwise(width)
-        cols += [
-            width.alias(f"_w{i}"),
-            F.floor(F.col(f"_min{i}") / width).alias(f"_lo{i}"),
-            F.floor(F.col(f"_max{i}") / width).alias(f"_hi{i}"),
-        ]
-    return stats.select(*class_keys, "_n", *cols)
-
-
-def _with_cells(df: DataFrame, m: int) -> DataFrame:
-    in_s = _dims(m)
-    return df.withColumns(
-        {_c(i): F.when(in_s[i], F.floor(F.col(_x(i)) / F.col(f"_w{i}"))).otherwise(F.lit(0)).cast("long") for i in range(m)}
+    rows = base.select(KEY, BLOCK, *xs, F.explode(F.array_compact(F.array(*wanted))).alias("_t")).select("*", "_t.*")
+
+    def coordinate(x: str) -> Column:
+        units = F.col(x) if decimals is None else F.rint(F.col(x) * 10.0**decimals)
+        return F.greatest(F.lit(-FARTHEST), F.least(F.lit(FARTHEST), units))
+
+    known = [F.col(x).isNotNull() & (F.col(TARGET) != i) for i, x in enumerate(xs)]
+    return rows.select(
+        KEY,
+        BLOCK,
+        TARGET,
+        VALUE,
+        _sum([F.when(is_known, F.lit(1 << i)).otherwise(F.lit(0)) for i, is_known in enumerate(known)]).alias(RMASK),
+        *[F.when(known[i], coordinate(x)).otherwise(F.lit(0.0)).alias(f"_v{i}") for i, x in enumerate(xs)],
     )
 
 
-def _offsets(m: int, radius: int) -> Column:
-    """Per S mask, the cell offsets of the ring of ``radius`` around a cell."""
-    branches = None
-    for s in range(1, 1 << m):
-        dims = [i for i in range(m) if s & (1 << i)]
-        arrays = []
-        for combo in itertools.product(range(-radius, radius + 1), repeat=len(dims)):
-            vec = [0] * m
-            for d, o in zip(dims, combo):
-                vec[d] = o
-            arrays.append(F.struct(*[F.lit(v).alias(f"_o{i}") for i, v in enumerate(vec)]))
-        cond = F.col(SMASK) == F.lit(s)
-        branches = F.when(cond, F.array(*arrays)) if branches is None else branches.when(cond, F.array(*arrays))
-    return branches
+def _shared(m: int) -> list[Column]:
+    """The coordinates in the class's shared set, the others 0."""
+    return [F.when(_has(SMASK, i), F.col(f"_v{i}")).otherwise(F.lit(0.0)).alias(f"_x{i}") for i in range(m)]
 
 
-def _sq_distance(m: int) -> Column:
-    """Squared distance times lcm(1..m), exact in decimal."""
-    in_s = _dims(m)
-    terms = []
-    for i in range(m):
-        diff = F.col(_x(i)).cast(COORD_TYPE) - F.col(f"_d{i}").cast(COORD_TYPE)
-        terms.append(F.when(in_s[i], (diff * diff).cast(DIST_TYPE)).otherwise(F.lit(0).cast(DIST_TYPE)))
-    return (reduce(lambda a, b: a + b, terms) * _factor(m)).cast(DIST_TYPE)
+def _class_donors(donors: DataFrame, patterns: DataFrame, m: int, k: int) -> DataFrame:
+    """The donors of every class that has receivers, at most ``k`` at one place."""
+    shared = F.col("_p").bitwiseAND(F.col(RMASK))
+    rows = donors.withColumnRenamed(RMASK, "_p").join(patterns, [BLOCK, TARGET]).withColumn(SMASK, shared)
+    placed = rows.where(F.col(SMASK) != 0).select(*CLASS, *_shared(m), KEY, VALUE)
+    same_place = Window.partitionBy(*CLASS, *_columns("_x", m)).orderBy(KEY)
+    return placed.withColumn("_copy", F.row_number().over(same_place)).where(F.col("_copy") <= k).drop("_copy")
 
 
-def _vector_keys(m: int) -> list[str]:
-    return [TARGET, BLOCK, *[_v(i) for i in range(m)]]
+def _cut(m: int) -> Column:
+    """A donor's cell within its box: cubes, several to the box's longest side."""
+    parts = F.greatest(F.lit(2.0), F.floor(F.pow(F.lit(float(CELLS_PER_CUT)), 1.0 / F.bit_count(SMASK)) + 1e-9))
+    sides = [F.col(f"_hi{i}") - F.col(f"_lo{i}") for i in range(m)]
+    longest = F.greatest(*sides) if m > 1 else sides[0]
+    steps = [F.floor((F.col(f"_x{i}") - F.col(f"_lo{i}")) / longest * parts) for i in range(m)]
+    return F.concat_ws(",", *[F.least(s, parts - 1).cast("int").cast("string") for s in steps])
 
 
-def _search(
-    pending: DataFrame, donors_grid: DataFrame, grid: DataFrame, m: int, k: int, radius: int | None
-) -> DataFrame:
-    """Best ``k`` candidates per pending receiver vector, with a resolution bound.
+def _boxes(donors: DataFrame, m: int, k: int) -> tuple[list[DataFrame], DataFrame]:
+    """The cells of every level, and the donors with the last cell they lie in.
 
-    ``radius=None`` compares with every donor of the receiver's classes.
+    A level holds the cells cut from those of the level before, and again
+    the cells of that level which needed no cut.
     """
-    class_keys = [BLOCK, TARGET, RMASK, SMASK]
-    rcls = _with_cells(_receiver_classes(pending, m).join(grid, class_keys), m)
-    in_s = _dims(m)
-    if radius is None:
-        bound = F.lit(None).cast(DIST_TYPE)
-        probes = rcls.withColumn("_bound", bound)
-        join_keys = class_keys
-    else:
-        reach = [
-            F.when(in_s[i], F.greatest(F.col(_c(i)) - F.col(f"_lo{i}"), F.col(f"_hi{i}") - F.col(_c(i)))).otherwise(F.lit(0))
-            for i in range(m)
-        ]
-        exhausted = F.greatest(*reach) <= F.lit(radius) if m > 1 else reach[0] <= F.lit(radius)
-        nearest_unseen = F.least(*[F.when(in_s[i], F.col(f"_w{i}")) for i in range(m)]) if m > 1 else F.col("_w0")
-        # Shrunk by a hair so floating-point cell edges can only make the
-        # bound more cautious.
-        gap = (F.lit(radius * (1.0 - 1e-9)) * nearest_unseen).cast(COORD_TYPE)
-        bound = F.when(exhausted, F.lit(None).cast(DIST_TYPE)).otherwise(
-            ((gap * gap).cast(DIST_TYPE) * _factor(m)).cast(DIST_TYPE)
-        )
-        probes = rcls.withColumn("_bound", bound)
-        probes = probes.select("*", F.explode(_offsets(m, radius)).alias("_o")).withColumns(
-            {_c(i): F.col(_c(i)) + F.col(f"_o._o{i}") for i in range(m)}
-        ).drop("_o")
-        join_keys = class_keys + [_c(i) for i in range(m)]
-    # Per receiver vector: the tightest bound over its classes; null when
-    # every class has been searched completely.
-    vec = _vector_keys(m)
-    bounds = probes.groupBy(*vec).agg(F.min("_bound").alias("_bound"))
-    donors_side = donors_grid.select(
-        *join_keys, F.col(KEY).alias("_dkey"), F.col(VALUE).alias("_dval"), *[F.col(_x(i)).alias(f"_d{i}") for i in range(m)]
-    )
-    probes_side = probes.select(*join_keys, *[c for c in vec if c not in join_keys], *[_x(i) for i in range(m)])
-    cand = probes_side.join(donors_side, join_keys).withColumn("_dist", _sq_distance(m))
-    best = Window.partitionBy(*vec).orderBy(F.col("_dist"), F.col("_dkey"))
-    top = cand.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= k)
-    found = top.groupBy(*vec).agg(
-        F.count(F.lit(1)).alias("_found"),
-        F.max("_dist").alias("_kth"),
-        F.avg("_dval").alias("_fill"),
-    )
-    return bounds.join(found, vec, "left")
+    full = max(k, LEAF_ROWS)
+    extent = [f(f"_x{i}").alias(f"{name}{i}") for i in range(m) for f, name in ((F.min, "_lo"), (F.max, "_hi"))]
+    cell = [*CLASS, PATH]
+    inside = checkpointed(donors.withColumns({PARENT: F.lit(""), PATH: F.lit("")}))
+    levels: list[DataFrame] = []
+    settled: list[DataFrame] = []
+    while True:
+        cut = checkpointed(inside.groupBy(*cell, PARENT).agg(F.count(F.lit(1)).alias(ROWS), *extent))
+        if levels:
+            uncut = levels[-1].where(F.col(ROWS) <= full).withColumn(PARENT, F.col(PATH))
+            levels.append(cut.unionByName(uncut))
+        else:
+            levels.append(cut)
+        placed = inside.join(cut.drop(PARENT), cell)
+        settled.append(placed.where(F.col(ROWS) <= full).select(*cell, *_columns("_x", m), KEY, VALUE))
+        if cut.where(F.col(ROWS) > full).isEmpty():
+            return levels, reduce(DataFrame.unionByName, settled)
+        crowded = placed.where(F.col(ROWS) > full).withColumn(PARENT, F.col(PATH))
+        crowded = crowded.withColumn(PATH, F.concat_ws("/", PARENT, _cut(m)))
+        inside = checkpointed(crowded.select(*inside.columns))
+
+
+def _nearest(places: DataFrame, levels: Sequence[DataFrame], donors: DataFrame, m: int, k: int) -> DataFrame:
+    """Per place searched from: its ``k`` nearest donors of the class, as an array."""
+    xs = _columns("_x", m)
+    place = [*CLASS, *xs]
+    near = _sum([F.pow(F.greatest(F.col(f"_lo{i}") - F.col(x), F.col(x) - F.col(f"_hi{i}"), F.lit(0.0)), 2) for i, x in enumerate(xs)])
+    far = _sum([F.pow(F.greatest(F.col(f"_hi{i}") - F.col(x), F.col(x) - F.col(f"_lo{i}")), 2) for i, x in enumerate(xs)])
+    by_far = Window.partitionBy(*place).orderBy("_far").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reach = F.min(F.when(F.col("_within") >= k, F.col("_far"))).over(Window.partitionBy(*place))
+    cells = places.withColumn(PATH, F.lit(""))
+    for level in levels:
+        met = cells.withColumnRenamed(PATH, PARENT).join(level, [*CLASS, PARENT])
+        met = met.select(*place, PATH, ROWS, near.alias("_near"), far.alias("_far"))
+        met = met.withColumn("_within", F.sum(ROWS).over(by_far)).withColumn("_reach", reach)
+        cells = met.where(F.col("_reach").isNull() | (F.col("_near") <= F.col("_reach"))).select(*place, PATH)
+    theirs = donors.select(*CLASS, PATH, KEY, VALUE, *[F.col(x).alias(f"_d{i}") for i, x in enumerate(xs)])
+    # lcm(1..m) / |S| is whole, so distances stay exact across classes
+    weight = F.lit(float(math.lcm(*range(1, m + 1)))) / F.bit_count(SMASK)
+    distance = _sum([F.pow(F.col(x) - F.col(f"_d{i}"), 2) for i, x in enumerate(xs)]) * weight
+    pairs = cells.join(theirs, [*CLASS, PATH]).select(*place, distance.alias("_dist"), KEY, VALUE)
+    best = Window.partitionBy(*place).orderBy("_dist", KEY)
+    top = pairs.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= k)
+    return top.groupBy(*place).agg(F.collect_list(F.struct("_dist", KEY, VALUE)).alias("_found"))
+
+
+def _filled_type(dtype: T.DataType) -> T.DataType:
+    """Means of whole numbers need not be whole."""
+    return T.DoubleType() if isinstance(dtype, T.IntegralType) else dtype
 
 
 def impute_knn(
@@ -281,71 +213,44 @@ def impute_knn(
     order_key: str,
     k: int = 10,
     block_by: str | None = None,
-    first_radius: int = 1,
-    growth: int = 3,
 ) -> DataFrame:
     """Fill missing values (null or NaN) of ``features`` from the ``k`` nearest rows.
 
-    ``order_key`` must be unique; it breaks distance ties. Other columns and
-    present values are returned unchanged.
+    ``order_key`` must be unique; it breaks distance ties. With ``block_by``
+    only rows with the same value there (null equals null) are donors. Other
+    columns and present values are returned unchanged, except that features
+    of an integer type become doubles.
     """
     features = list(features)
     if not features:
         return df
     m = len(features)
-    base = _features_table(df, features, order_key, block_by)
-
-    means = base.groupBy(BLOCK).agg(*[F.avg(_x(i)).alias(f"_mean{i}") for i in range(m)])
-
-    donors = _per_target(base, m, present=True)
-    copies = Window.partitionBy(TARGET, BLOCK, *[_v(i) for i in range(m)]).orderBy(KEY)
-    donors = donors.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= k).drop("_copy")
-
-    receivers_rows = _per_target(base, m, present=False)
-    vec = _vector_keys(m)
-    receivers = _materialise(receivers_rows.select(*vec, RMASK, *[_x(i) for i in range(m)]).distinct())
-
-    donor_cls = _donor_classes(donors, m).join(
-        receivers.select(BLOCK, TARGET, RMASK).distinct(), [BLOCK, TARGET, RMASK], "left_semi"
-    )
-    grid = _materialise(_grid(donor_cls, m, k))
-    donors_grid = _materialise(_with_cells(donor_cls.join(grid, [BLOCK, TARGET, RMASK, SMASK]), m))
-
-    pending = receivers.where(F.col(RMASK) != 0)
-    solved: list[DataFrame] = []
-    radius = first_radius
-    max_cells = grid.agg(
-        F.max(F.greatest(*[F.col(f"_hi{i}") - F.col(f"_lo{i}") for i in range(m)]) if m > 1 else F.col("_hi0") - F.col("_lo0")).alias("span")
-    ).first()["span"]
-    span = int(max_cells or 0)
-    while True:
-        exhaustive = radius > span or (2 * radius + 1) ** max(1, m - 1) > MAX_RING_CELLS
-        result = _materialise(_search(pending, donors_grid, grid, m, k, None if exhaustive else radius))
-        if exhaustive:
-            solved.append(result)
-            break
-        all_seen = F.col("_bound").isNull()
-        enough = (F.coalesce(F.col("_found"), F.lit(0)) >= k) & (F.col("_kth") <= F.col("_bound"))
-        done = result.where(all_seen | enough)
-        solved.append(done)
-        left = result.where(~(all_seen | F.coalesce(enough, F.lit(False)))).select(*vec)
-        if left.isEmpty():
-            break
-        pending = _materialise(left.join(receivers, vec))
-        radius *= growth
-
-    fills = reduce(lambda a, b: a.unionByName(b), [s.select(*vec, "_fill") for s in solved])
-    per_row = receivers_rows.select(KEY, *vec).join(fills, vec, "left").select(KEY, TARGET, BLOCK, "_fill")
-    mean_of_target = reduce(
-        lambda acc, i: acc.when(F.col(TARGET) == i, F.col(f"_mean{i}")), range(1, m), F.when(F.col(TARGET) == 0, F.col("_mean0"))
-    )
-    per_row = per_row.join(means, BLOCK, "left").select(
-        KEY, TARGET, F.coalesce(F.col("_fill"), mean_of_target).alias("_fill")
-    )
+    vector = [BLOCK, TARGET, RMASK, *_columns("_v", m)]
+    base = checkpointed(_features_table(df, features, order_key, block_by))
+    decimals = _decimals(base, m)
+
+    gaps = _per_target(base, m, present=False, decimals=decimals)
+    receivers = gaps.select(*vector).distinct()
+    patterns = gaps.select(BLOCK, TARGET, RMASK).distinct()
+    donors = _class_donors(_per_target(base, m, present=True, decimals=decimals), patterns, m, k)
+    levels, placed = _boxes(donors, m, k)
+
+    asked = receivers.join(levels[0].select(*CLASS), [BLOCK, TARGET, RMASK]).select(*vector, SMASK, *_shared(m))
+    place = [*CLASS, *_columns("_x", m)]
+    found = _nearest(asked.select(*place).distinct(), levels, placed, m, k)
+    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("_found"))), 1, k)
+    fills = asked.join(found, place).groupBy(*vector).agg(nearest.alias("_top"))
+    total = F.aggregate("_top", F.lit(0.0), lambda acc, donor: acc + donor[VALUE])
+    fills = fills.select(*vector, (total / F.size("_top")).alias("_fill"))
+
+    per_row = gaps.select(KEY, *vector).join(fills, vector, "left")
+    means = base.groupBy(BLOCK).agg(F.array(*[F.avg(x) for x in _columns("_x", m)]).alias("_means"))
+    per_row = per_row.join(means, BLOCK).select(KEY, TARGET, F.coalesce("_fill", F.get("_means", F.col(TARGET))).alias("_fill"))
     wide = per_row.groupBy(KEY).agg(*[F.max(F.when(F.col(TARGET) == i, F.col("_fill"))).alias(f"_fill{i}") for i in range(m)])
     out = df.join(wide, df[order_key] == wide[KEY], "left")
-    filled = {
-        c: F.when(is_missing(c, df.schema[c].dataType), F.col(f"_fill{i}")).otherwise(F.col(c)).cast(df.schema[c].dataType)
-        for i, c in enumerate(features)
-    }
+    filled = {}
+    for i, c in enumerate(features):
+        dtype = df.schema[c].dataType
+        value = F.when(is_missing(c, dtype), F.col(f"_fill{i}")).otherwise(F.col(c))
+        filled[c] = value.cast(_filled_type(dtype))
     return out.withColumns(filled).select(*df.columns)

@@ -29,7 +29,6 @@ from collections.abc import Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,6 +47,7 @@ from larder.schema import (
 from larder.sources import csv_text, snapshots
 from larder.sources.fs import ClusterFs
 from larder.sources.sinks import ContractViolation
+from larder.workspace import checkpointed
 
 FAIL, QUARANTINE = "fail", "quarantine"
 
@@ -79,13 +79,6 @@ def clean_export(raw: DataFrame) -> DataFrame:
     return cleaned.select(RAW_ORDER_KEY, *INVENTORY_COLUMNS)
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Cut lineage: reliable checkpoint when the cluster names a checkpoint folder."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def publish_checked(
     cleaned: DataFrame,
     key_columns: Sequence[str],
@@ -97,7 +90,7 @@ def publish_checked(
     if on_violation == QUARANTINE and quarantine is None:
         raise ValueError("name a quarantine table, or rows that break the contract would be lost")
     spark = cleaned.sparkSession
-    staged = materialise(cleaned.withColumn("_broken", broken_rules()))
+    staged = checkpointed(cleaned.withColumn("_broken", broken_rules()))
     ok = F.size("_broken") == 0
     counts = staged.agg(F.count_if(ok).alias("good"), F.count_if(~ok).alias("bad")).first()
     good, bad = int(counts["good"]), int(counts["bad"])

@@ -7,7 +7,7 @@ every executor and a restarted driver see them.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from larder.sources.snapshots import new_run_id
 
@@ -24,3 +24,11 @@ def work_root(spark: SparkSession) -> str:
 def scratch_table(spark: SparkSession, name: str) -> str:
     """A fresh, unused table location for one run."""
     return f"{work_root(spark)}/larder-tables/{name}-{new_run_id()}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows written to the checkpoint folder, so that lost executors cost no recomputation."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(work_root(spark))
+    return df.checkpoint(eager=True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 
 import pytest
 from pyspark.sql import types as T
@@ -63,6 +64,48 @@ def test_many_copies_of_one_row(spark):
     assert got[62] == (pytest.approx(52.0 / 3.0), 8.0)
 
 
+def test_small_decimals_are_told_apart(spark):
+    rows = [(1, 0.0004, 1.0), (2, 0.0003, 2.0), (3, 0.0, None)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    assert _fills(impute_knn(df, ["x", "y"], "id", k=1), ["y"])[3] == (2.0,)
+
+
+def test_infinite_and_huge_values_are_far_away(spark):
+    rows = [(1, float("inf"), 1.0), (2, 1e17, 2.0), (3, 9.0, 3.0), (4, 0.0, None), (5, float("inf"), None)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    nearest = _fills(impute_knn(df, ["x", "y"], "id", k=1), ["y"])
+    assert nearest[4] == (3.0,)
+    assert nearest[5] == (1.0,)
+    assert _fills(impute_knn(df, ["x", "y"], "id", k=2), ["y"])[4] == (2.5,)
+
+
+def test_means_in_an_integer_column_keep_their_fraction(spark):
+    df = spark.createDataFrame([(1, 5, 1), (2, 5, 2), (3, 5, None)], "id int, x int, n int")
+    got = _fills(impute_knn(df, ["x", "n"], "id"), ["n"])
+    assert got == {1: (1.0,), 2: (2.0,), 3: (1.5,)}
+
+
+def _random_rows(n: int, features: int, gap_share: float, seed: int) -> list[tuple]:
+    """Made-up clustered values with two decimals, gaps and a few far-off rows."""
+    rng = random.Random(seed)
+    rows = []
+    for i in range(n):
+        centre = rng.choice([0.0, 0.0, 40.0, 5000.0 if i % 50 == 0 else 10.0])
+        values = [round(rng.gauss(centre, 5.0), 2) for _ in range(features)]
+        rows.append((i, *[None if rng.random() < gap_share else v for v in values]))
+    return rows
+
+
+def test_four_features_with_gaps_match_direct_search(spark):
+    names = ["a", "b", "c", "d"]
+    rows = _random_rows(700, 4, 0.15, seed=3)
+    df = spark.createDataFrame(rows, "id int, a double, b double, c double, d double")
+    got = _fills(impute_knn(df, names, "id", k=5), names)
+    want = brute_knn([dict(zip(["id", *names], r)) for r in rows], names, "id", k=5)
+    for (row, feature), fill in want.items():
+        assert got[row][names.index(feature)] == pytest.approx(float(fill), rel=1e-9), (row, feature)
+
+
 def _check_table(spark, folder, blocked):
     data_dir = os.path.join(data_root(), folder)
     fn = queries.impute_knn_blocked if blocked else queries.impute_knn
