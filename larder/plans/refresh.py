@@ -28,6 +28,7 @@ import time
 from collections.abc import Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,24 +129,28 @@ def refresh(
 
 def refresh_from_csv(
     lines: DataFrame,
+    malformed: str,
     target: str,
-    quarantine: str,
+    quarantine: str | None = None,
+    on_violation: str = FAIL,
     log=print,
 ) -> RefreshResult:
     """The refresh fed by CSV files given as lines ``(file_name, line_no, line)``.
 
-    Records are parsed with ``larder.sources.csv_text``; malformed ones are
-    counted and left out. File order is ``(file_name, line_no)``. The rows
-    are cleaned like an export (columns are already canonical), then
-    validated and published with rows breaking the contract quarantined.
+    Records are parsed with ``larder.sources.csv_text``; malformed ones
+    replace the contents of the table ``malformed``, so that they can be
+    mended and sent again. File order is ``(file_name, line_no)``. From there
+    on the job is that of ``refresh``.
     """
-    records = csv_text.parse_lines(lines)
-    bad = csv_text.malformed_lines(lines).count()
-    log(f"malformed CSV records set aside: {bad}")
     order = ["file_name", "line_no"]
+    bad = csv_text.malformed_lines(lines)
+    snapshots.replace(bad, malformed, bad.schema)
+    log(f"malformed CSV records kept in {malformed}: {snapshots.read(lines.sparkSession, malformed).count()}")
+    records = checkpointed(csv_text.parse_lines(lines))
+    log(f"CSV export quality: {json.dumps(quality_report(records, INVENTORY_COLUMNS), sort_keys=True)}")
     cleaned = clean(records, INVENTORY_COLUMNS, order, DATE_COLUMNS)
     log(f"cleaned schema: {cleaned.schema.simpleString()}")
-    result = publish_checked(cleaned, order, target, quarantine, QUARANTINE)
+    result = publish_checked(cleaned, order, target, quarantine, on_violation)
     log(f"loaded {result.loaded} rows, quarantined {result.quarantined}")
     return result
 
@@ -203,17 +208,20 @@ def run_scheduled(
     retries: int = 1,
     retry_delay_seconds: float = 120.0,
     log=print,
+    malformed: str | None = None,
 ) -> RefreshResult:
-    """Run ``refresh`` under a single-run lock, retrying after a pause.
+    """Run the refresh under a single-run lock, retrying after a pause.
 
-    ``read_input(spark)`` returns the raw export. Contract violations are
+    ``read_input(spark)`` returns the raw export, or, if a table for
+    ``malformed`` records is named, the lines of CSV files. Contract violations are
     not retried: the same input would break the same rules.
     """
+    job = refresh if malformed is None else partial(refresh_from_csv, malformed=malformed)
     with single_run(spark, target):
         attempt = 0
         while True:
             try:
-                return refresh(read_input(spark), target, quarantine, on_violation, log)
+                return job(read_input(spark), target=target, quarantine=quarantine, on_violation=on_violation, log=log)
             except ContractViolation:
                 raise
             except Exception as err:
@@ -225,13 +233,14 @@ def run_scheduled(
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Command line: ``python -m larder.plans.refresh INPUT TARGET [--quarantine Q]``."""
+    """Command line: ``python -m larder.plans.refresh INPUT TARGET [--quarantine Q] [--malformed M]``."""
     import argparse
 
     parser = argparse.ArgumentParser(description="Refresh the inventory table from a raw export.")
-    parser.add_argument("input", help="raw export: Parquet dataset of the export lines")
+    parser.add_argument("input", help="raw export: Parquet dataset, or a folder of CSV files with --malformed")
     parser.add_argument("target", help="inventory table folder")
     parser.add_argument("--quarantine", help="quarantine table folder; loads passing rows instead of failing")
+    parser.add_argument("--malformed", help="read CSV files, and keep malformed records in this table folder")
     parser.add_argument("--retries", type=int, default=1)
     parser.add_argument("--retry-delay", type=float, default=120.0)
     args = parser.parse_args(argv)
@@ -240,12 +249,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         run_scheduled(
             spark,
-            lambda s: s.read.parquet(args.input),
+            lambda s: csv_text.lines_from_files(s, args.input) if args.malformed else s.read.parquet(args.input),
             args.target,
             args.quarantine,
             mode,
             args.retries,
             args.retry_delay,
+            malformed=args.malformed,
         )
     except ContractViolation as err:
         print(str(err), file=sys.stderr)

@@ -235,7 +235,8 @@ def csv_etl_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh an empty table from the inventory CSV files, quarantining breaking rows."""
     target = scratch_table(spark, "inventory")
     quarantine = scratch_table(spark, "quarantine")
-    refresh.refresh_from_csv(_csv_lines(spark, data_dir), target, quarantine)
+    malformed = scratch_table(spark, "malformed")
+    refresh.refresh_from_csv(_csv_lines(spark, data_dir), malformed, target, quarantine, refresh.QUARANTINE)
     return snapshots.read(spark, target)
 
 

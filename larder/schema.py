@@ -71,11 +71,6 @@ HEADER_ALIASES = {
     "warehouse_locations": "warehouse_location",
 }
 
-# Text schema of a raw export line: every field read as a string.
-RAW_TEXT_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType(), True) for c in INVENTORY_COLUMNS]
-)
-
 RAW_EXPORT_SCHEMA = T.StructType(
     [
         T.StructField("row_no", T.LongType(), True),

@@ -4,8 +4,7 @@ Input is a DataFrame of CSV lines, one row per physical line, with the
 file each line belongs to and an order key within the file; ``lines_from_files``
 builds it from CSV files with Spark's text reader. The first line of each
 file (by order key) is its header. Every field is split, unquoted and
-null-tested with built-in expressions, so parsing runs inside whole-stage
-code generation on the executors holding the lines.
+null-tested on the executors holding the lines, by Spark's own CSV parser.
 
 Rules, as a pandas-style CSV read of the export would apply them:
 
@@ -53,75 +52,63 @@ MISSING_TOKENS = (
     "-1.#QNAN",
 )
 
-# A comma followed by an even number of quotes up to the end of the line
-# lies outside any quoted field.
-FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 BOM = "\ufeff"
+MALFORMED = "_malformed"
 
 
-def split_fields(line: Column) -> Column:
-    """Array of the raw (still quoted) fields of one CSV line."""
-    return F.split(line, FIELD_SEPARATOR, -1)
+def _fields(line: Column, width: int) -> Column:
+    """The line read by Spark's CSV parser under a schema of ``width`` text columns.
+
+    ``_malformed`` holds the line if it has more or fewer fields.
+    """
+    names = [f"c{i}" for i in range(width)]
+    schema = ", ".join(f"{n} string" for n in [*names, MALFORMED])
+    return F.from_csv(line, schema, {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED})
 
 
-def unquote(field: Column) -> Column:
-    """Drop the quotes of a quoted field and undouble the quotes inside it."""
-    quoted = field.rlike('^"(?s:.*)"$') & (F.length(field) >= 2)
-    inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def _as_array(fields: str, width: int) -> Column:
+    return F.array(*[F.col(f"{fields}.c{i}") for i in range(width)])
 
 
-def to_value(field: Column) -> Column:
-    """Unquoted text of a field, or null for an empty field or missing-value token."""
-    text = unquote(field)
-    return F.when(text.isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(text)
+def to_value(text: Column) -> Column:
+    """The text of a field, or null for an empty field or missing-value token."""
+    return F.when(~text.isin(*MISSING_TOKENS), text)
 
 
 def canonical_header(name: Column) -> Column:
     """Spark-side twin of ``larder.schema.canonical_name``."""
-    lowered = F.lower(unquote(name))
+    lowered = F.lower(name)
     mapped = F.lit(None).cast("string")
     for spelling, canonical in HEADER_ALIASES.items():
         mapped = F.when(lowered == F.lit(spelling), F.lit(canonical)).otherwise(mapped)
     return F.coalesce(mapped, lowered)
 
 
-def _headers(lines: DataFrame, file_col: str, order_cols: Sequence[str]) -> DataFrame:
-    """One row per file: its header line's names, canonical, in file order.
+def _headers(lines: DataFrame, file_col: str, order_cols: Sequence[str], width: int) -> DataFrame:
+    """One row per file: where its header is, and the canonical names in file order.
 
-    The first line is found with a grouped ``min`` that combines map-side,
-    so even one huge file sends one candidate per task to the reducer.
+    Only order keys are aggregated, map-side first; the text is then fetched
+    for the header lines alone. A header of another width has null names.
     """
-    first = lines.groupBy(file_col).agg(
-        F.min(F.struct(*[F.col(c) for c in order_cols], F.col("line").alias("_line"))).alias("_first")
-    )
-    header_text = F.regexp_replace(F.col("_first._line"), "^" + BOM, "")
-    return first.select(
-        F.col(file_col),
-        *[F.col(f"_first.{c}").alias(f"_h_{c}") for c in order_cols],
-        F.transform(split_fields(header_text), canonical_header).alias("_names"),
-    )
+    place = F.struct(*order_cols) if len(order_cols) > 1 else F.col(order_cols[0])
+    first = lines.groupBy(file_col).agg(F.min(place).alias("_header"))
+    found = lines.withColumn("_header", place).join(first, [file_col, "_header"], "left_semi")
+    text = F.regexp_replace("line", "^" + BOM, "")
+    parsed = found.select(file_col, "_header", _fields(text, width).alias("_names"))
+    names = F.transform(_as_array("_names", width), canonical_header)
+    return parsed.select(file_col, "_header", F.when(F.col(f"_names.{MALFORMED}").isNull(), names).alias("_names"))
 
 
-def _records(lines: DataFrame, file_col: str, order_cols: Sequence[str]) -> DataFrame:
+def _records(lines: DataFrame, file_col: str, order_cols: Sequence[str], width: int) -> DataFrame:
     """Every non-header, non-blank line with its file's header names and its fields."""
-    headers = _headers(lines, file_col, order_cols)
-    joined = lines.join(headers, file_col)
-    is_header = F.lit(True)
-    for c in order_cols:
-        is_header = is_header & (F.col(c) == F.col(f"_h_{c}"))
-    body = joined.where(~is_header & (F.trim(F.col("line")) != F.lit("")))
-    return body.select(
-        F.col(file_col),
-        *[F.col(c) for c in order_cols],
-        F.col("line"),
-        F.col("_names"),
-        split_fields(F.col("line")).alias("_fields"),
-    )
+    place = F.struct(*order_cols) if len(order_cols) > 1 else F.col(order_cols[0])
+    joined = lines.join(_headers(lines, file_col, order_cols, width), file_col)
+    body = joined.where((place != F.col("_header")) & (F.trim("line") != ""))
+    return body.select(file_col, *order_cols, "line", "_names", _fields(F.col("line"), width).alias("_fields"))
 
 
-def _well_formed(columns: Sequence[str]) -> Column:
-    return (F.size("_fields") == F.size("_names")) & (F.size("_fields") == F.lit(len(columns)))
+def _well_formed() -> Column:
+    return F.col("_names").isNotNull() & F.col(f"_fields.{MALFORMED}").isNull()
 
 
 def parse_lines(
@@ -135,13 +122,9 @@ def parse_lines(
     ``lines`` needs ``file_col``, ``order_cols`` (unique within a file) and
     ``line``. Malformed records are left out; ``malformed_lines`` lists them.
     """
-    recs = _records(lines, file_col, order_cols).where(_well_formed(columns))
-    by_name = F.map_from_arrays(F.col("_names"), F.transform(F.col("_fields"), to_value))
-    return recs.select(
-        F.col(file_col),
-        *[F.col(c) for c in order_cols],
-        *[F.try_element_at(by_name, F.lit(c)).alias(c) for c in columns],
-    )
+    recs = _records(lines, file_col, order_cols, len(columns)).where(_well_formed())
+    by_name = F.map_from_arrays("_names", F.transform(_as_array("_fields", len(columns)), to_value))
+    return recs.select(file_col, *order_cols, *[F.try_element_at(by_name, F.lit(c)).alias(c) for c in columns])
 
 
 def malformed_lines(
@@ -150,11 +133,9 @@ def malformed_lines(
     order_cols: Sequence[str] = ("line_no",),
     columns: Sequence[str] = INVENTORY_COLUMNS,
 ) -> DataFrame:
-    """Records set aside: their location, text and field count."""
-    recs = _records(lines, file_col, order_cols).where(~_well_formed(columns))
-    return recs.select(
-        F.col(file_col), *[F.col(c) for c in order_cols], "line", F.size("_fields").alias("fields")
-    )
+    """Records set aside: where they are, and their text."""
+    recs = _records(lines, file_col, order_cols, len(columns)).where(~_well_formed())
+    return recs.select(file_col, *order_cols, "line")
 
 
 def lines_from_files(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:

@@ -64,7 +64,7 @@ def test_quoting_tokens_and_headers(spark):
     assert got[2]["status"] is None
     assert got[2]["expiration_date"] == "1/3/2024" and got[2]["date_received"] == "1/1/2024"
     assert got[5]["product_name"] is None and got[5]["last_order_date"] == "a,b"
-    assert malformed_lines(df).collect()[0]["fields"] == 9
+    assert [tuple(r) for r in malformed_lines(df).collect()] == [lines[3]]
 
 
 def test_csv_files_read_from_disk_match_lines(spark, scratch):
