@@ -54,7 +54,7 @@ PATH, PARENT, ROWS = "_path", "_parent", "_n"
 # Cells with more donors than this (or than k) are cut again.
 LEAF_ROWS = 32
 # About how many cells one cut makes.
-CELLS_PER_CUT = 16
+CELLS_PER_CUT = 64
 MAX_DECIMALS = 9
 # Coordinates beyond this, infinite ones included, count as this far out:
 # their squares still fit a double.
