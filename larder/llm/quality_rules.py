@@ -5,6 +5,9 @@ wording, and how long its words are. Quantile sketches of these measures are
 kept per language and source. A document fails if it lies far outside what is
 usual in its own group. Sketches merge, so groups too small to say what is
 usual take the limits of their language, or of all documents.
+
+A source full of junk would make junk usual. So no limit is above the middle
+one of all sources of the language, which a single source cannot raise.
 """
 
 from __future__ import annotations
@@ -92,24 +95,45 @@ def _limit(sketch: str, slack: float) -> Column:
 
 
 def adaptive_limits(measured: DataFrame, language: str, source: str) -> DataFrame:
-    """For each language and source, the greatest value of each measure that passes."""
+    """For each language and source, the greatest value of each measure that passes.
+
+    A language with one source of some size is held to the middle limits of
+    all groups instead, except for the length of words.
+    """
     sketches = measured.groupBy(language, source).agg(
         F.count("*").alias("docs"), *[F.kll_sketch_agg_double(m).alias(m) for m in SLACK]
     )
-    merged = [F.sum("docs").alias("docs"), *[F.kll_merge_agg_double(m).alias(m) for m in SLACK]]
+    merged = [
+        F.sum("docs").alias("docs"),
+        F.count_if(F.col("docs") >= LEAST_DOCS).alias("sources"),
+        *[F.kll_merge_agg_double(m).alias(m) for m in SLACK],
+        # of an even number of limits, the lower one in the middle
+        *[F.percentile_approx(F.when(F.col("docs") >= LEAST_DOCS, _limit(m, s)), 0.5).alias(f"middle_{m}") for m, s in SLACK.items()],
+    ]
     by_language = sketches.groupBy(F.col(language).alias("__language")).agg(*merged)
-    overall = sketches.agg(*merged).select(*[_limit(m, s).alias(m) for m, s in SLACK.items()]).first()
+    middle = [f"middle_{m}" for m in SLACK]
+    overall = sketches.agg(*merged).select(*[_limit(m, s).alias(m) for m, s in SLACK.items()], *middle).first()
+
+    def bound(m: str) -> Column:
+        # word lengths differ between languages, so other languages say nothing about them
+        others = F.lit(None if m == "word_length" else overall[f"middle_{m}"]).cast("double")
+        return F.when(F.col("sources") > 1, F.col(f"middle_{m}")).otherwise(others)
+
     of_language = by_language.select(
         "__language",
         *[
             F.when(F.col("docs") >= LEAST_DOCS, _limit(m, s)).otherwise(F.lit(overall[m]).cast("double")).alias(f"__{m}")
             for m, s in SLACK.items()
         ],
+        *[bound(m).alias(f"bound_{m}") for m in SLACK],
     )
     return sketches.join(of_language, F.col(language).eqNullSafe(F.col("__language"))).select(
         F.col(language).alias("__language"),
         F.col(source).alias("__source"),
-        *[F.when(F.col("docs") >= LEAST_DOCS, _limit(m, s)).otherwise(F.col(f"__{m}")).alias(f"max_{m}") for m, s in SLACK.items()],
+        *[
+            F.least(F.when(F.col("docs") >= LEAST_DOCS, _limit(m, s)).otherwise(F.col(f"__{m}")), f"bound_{m}").alias(f"max_{m}")
+            for m, s in SLACK.items()
+        ],
     )
 
 
