@@ -13,10 +13,15 @@ difference in length comes from toxic content alone.
 A window is one word, set down ``REPEATS`` times: a single word is too short
 for zstandard to compress at all. Windows recur, so each is compressed once
 and not once per occurrence.
+
+Some scripts put no spaces between words, and words can be joined by other
+characters. Such runs are taken apart into several windows, so that all of a
+text is compared.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
@@ -36,6 +41,15 @@ TOXIC_BYTES, ORDINARY_BYTES, HARD_BYTES = 2048, 16384, 8192
 NEIGHBOURS, RATIO = 6, 8
 #: Saved bytes from which a window is a hit; each gives the calibration one count.
 HITS = (1, 2, 3)
+#: A longer word, in bytes, is taken apart; what can't be parted becomes windows of so many characters, half overlapping.
+LONGEST = 48
+#: Scripts without spaces: of ideographs and kana two make a window, of South East Asian letters four.
+IDEOGRAPHS = "\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff"
+#: Punctuation, and spaces other than ASCII ones.
+PARTING = r"\s!-/:-@\[-`{-\u00bf\u200b\u2010-\u206f\u3000-\u303f\uff01-\uff0f\uff1a-\uff20"
+SPACELESS = re.compile(f"[{IDEOGRAPHS}{UNSPACED}]")
+RUNS = re.compile(f"([{IDEOGRAPHS}]+)|([{UNSPACED}]+)|([^{IDEOGRAPHS}{UNSPACED}{PARTING}]+)")
 
 
 def _parameters() -> zstandard.ZstdCompressionParameters:
@@ -72,14 +86,36 @@ def _train(windows: dict[bytes, int], size: int) -> bytes:
         return b" ".join(b" " + w + b" " for w in sorted(windows, key=windows.get))[-size:]
 
 
+def windows_of(word: bytes) -> list[bytes]:
+    """The word itself, or the windows that a long one or one in a script without spaces is taken apart into."""
+    if len(word) <= LONGEST and (word.isascii() or not SPACELESS.search(word.decode())):
+        return [word]
+    found = []
+    for run in RUNS.finditer(word.decode()):
+        part = run[0]
+        if run.lastindex == 3 and len(part.encode()) <= LONGEST:
+            found.append(part.encode())
+            continue
+        size, step = ((2, 1), (4, 1), (LONGEST, LONGEST // 2))[run.lastindex - 1]
+        found += [part[k : k + size].encode() for k in range(0, max(1, len(part) - size + step), step)]
+    return found or [word[:LONGEST]]  # punctuation alone
+
+
+class _Windows(dict):
+    def __missing__(self, word: bytes) -> list[bytes]:
+        found = self[word] = windows_of(word)
+        return found
+
+
 def neighbours(texts: list[str]) -> dict[bytes, int]:
     """For each word, how many different words it follows.
 
     Passages that are copied from text to text add nothing here.
     """
     before: dict[bytes, set] = defaultdict(set)
+    windows = _Windows()
     for text in texts:
-        words = text.lower().encode().split()
+        words = [w for word in text.lower().encode().split() for w in windows[word]]
         for last, word in zip([b"", *words], words):
             before[word].add(last)
     return {word: len(found) for word, found in before.items()}
@@ -98,13 +134,25 @@ class ToxicityModel:
     weights: np.ndarray
 
     def saved(self):
-        """A function giving the bytes that the toxic dictionary saves on each word."""
+        """A function giving for each word its hits at each level, and how many windows it has."""
         toxic, ordinary = _compressor(self.toxic), _compressor(self.ordinary)
 
+        def saving(window: bytes) -> int:
+            window = b" " + (window + b" ") * REPEATS
+            return len(ordinary.compress(window)) - len(toxic.compress(window))
+
+        recurring = lru_cache(maxsize=200_000)(saving)
+
         def measure(words: list[bytes]) -> np.ndarray:
-            windows = [b" " + (w[:200] + b" ") * REPEATS for w in words]
-            less = [len(ordinary.compress(w)) - len(toxic.compress(w)) for w in windows]
-            return np.array(less, np.int16)[:, None] >= np.array(HITS)
+            windows = [windows_of(w) for w in words]
+            less = [saving(w) if v == [w] else 0 for w, v in zip(words, windows, strict=True)]
+            rows = np.ones((len(words), len(HITS) + 1), np.int32)
+            rows[:, :-1] = np.array(less)[:, None] >= np.array(HITS)
+            for k, (word, several) in enumerate(zip(words, windows, strict=True)):
+                if several != [word]:
+                    saved = np.fromiter(map(recurring, several), np.int64)
+                    rows[k] = [*(np.count_nonzero(saved >= least) for least in HITS), len(several)]
+            return rows
 
         return measure
 
@@ -112,8 +160,8 @@ class ToxicityModel:
         numbers, ends, rows = table.look_up([t.lower() for t in texts])
         if rows is None:
             return np.zeros((len(texts), 2 * len(HITS) + 1))
-        hits = sums_by_text(rows[numbers], ends)
-        words = np.diff(ends, prepend=0)[:, None]
+        sums = sums_by_text(rows[numbers], ends)
+        hits, words = sums[:, :-1], sums[:, -1:]
         return np.concatenate([np.log1p(hits), np.log1p(1000 * hits / np.maximum(words, 50)), np.log1p(words) / 5], axis=1)
 
     def score(self, table: WordTable, texts: list[str]) -> np.ndarray:
@@ -137,7 +185,7 @@ def fit(texts: list[str], labels: list[int]) -> ToxicityModel:
     model = ToxicityModel(extra + ordinary, ordinary, np.zeros(2 * len(HITS) + 2))
     # ordinary windows that are still hits go into the content that both share
     words = sorted(usual, key=usual.get)
-    hits = model.saved()(words)[:, 0] if words else np.zeros(0, bool)
+    hits = model.saved()(words)[:, 0] > 0 if words else np.zeros(0, bool)
     hard = b" ".join(b" " + w + b" " for w, hit in zip(words, hits, strict=True) if hit)[-HARD_BYTES:]
     model = ToxicityModel(extra + hard + ordinary, hard + ordinary, model.weights)
 
