@@ -41,8 +41,13 @@ _LETTER = _letter_table()
 
 def letters(text: str) -> np.ndarray:
     codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-    # letters beyond the first plane belong to scripts that are rare here and share one vector
-    return np.where(codes < len(_LETTER), _LETTER[codes & 0xFFFF], 1)
+    found = _LETTER[codes & 0xFFFF]
+    beyond = codes >= len(_LETTER)
+    if beyond.any():
+        # letters beyond the first plane belong to scripts that are rare here and share one vector
+        kinds, place = np.unique(codes[beyond], return_inverse=True)
+        found[beyond] = np.array([chr(c).isalpha() for c in kinds], np.uint8)[place]
+    return found
 
 
 @dataclass
