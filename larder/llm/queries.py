@@ -15,21 +15,27 @@ from pyspark.sql import functions as F
 from larder.llm import (
     decontamination,
     language_id,
+    lexical_search,
     packing,
     quality_classifier,
     quality_rules,
+    repeated_passages,
     sharding,
     simhash,
+    token_alignment,
     token_files,
     toxicity,
     url_filter,
 )
 from larder.llm.samples import fold
+from larder.llm.tokens import read_definition
 from larder.sources.tables import read_table
 from larder.workspace import scratch_table
 
 SHARDS = 24
 SHINGLE_WORDS, HASH_DISTANCE = 4, 4
+PASSAGE_WORDS = 50
+HITS = 10
 URL_RULES = [
     url_filter.Rule("org", "/", "allow"),
     url_filter.Rule("example.org", "/es/", "block"),
@@ -127,3 +133,21 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_id.train(docs.where(~held_out))
     found = language_id.identify(docs, model, ["doc_id"])
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by the words they share."""
+    return lexical_search.search(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), HITS)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of the byte-level tokenizer line up with those of the piece tokenizer in each document."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        pieces = file.read()
+    return token_alignment.align_tokens(_documents(spark, data_dir), read_definition(tokenizer_file()), pieces)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages that an earlier one holds too."""
+    found = repeated_passages.remove_repeats(_documents(spark, data_dir), ["doc_id"], PASSAGE_WORDS)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
