@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -163,8 +164,8 @@ def _answer(docs: DataFrame, asked: DataFrame, key: str, query: str, k: int) ->
     weights = np.array([math.floor(1000 * math.log((2 * totals[0] + 2) / (2 * int(n) + 1))) for n in holders], np.int64)
     numbered = pa.table(
         {
-            "query": pa.compute.index_in(table.column(query), names),
-            "number": pa.compute.index_in(table.column("term"), vocabulary),
+            "query": pc.index_in(table.column(query), names),
+            "number": pc.index_in(table.column("term"), vocabulary),
             "times": table.column("times"),
         }
     )
@@ -174,10 +175,10 @@ def _answer(docs: DataFrame, asked: DataFrame, key: str, query: str, k: int) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(numbered, weights, totals[0], totals[1], k)
         for block in _blocks(batches):
-            block = block.take(pa.compute.sort_indices(block.column(0)))  # of equal scores the first key counts
+            block = block.take(pc.sort_indices(block.column(0)))  # of equal scores the first key counts
             keys, terms = block.column(0).combine_chunks(), block.column(2).combine_chunks()
             times = block.column(3).combine_chunks().flatten().to_numpy()
-            cuts = np.concatenate([[0], np.cumsum(pa.compute.list_value_length(terms).to_numpy())])
+            cuts = np.concatenate([[0], np.cumsum(pc.list_value_length(terms).to_numpy())])
             for number, found, scores in scorer.top(block.column(1).to_numpy(), cuts, terms.flatten().to_numpy(), times):
                 name = names.take(pa.array(np.full(len(found), number)))
                 yield pa.RecordBatch.from_arrays([name, keys.take(pa.array(found)), pa.array(scores)], names=schema.names)

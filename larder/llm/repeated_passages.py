@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -103,7 +104,7 @@ def _cells(anchors: np.ndarray, cell_bits: int) -> tuple[np.ndarray, np.ndarray]
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Batches cut so that the texts, in the last column, are not too much at once."""
     for batch in batches:
-        sizes = np.cumsum(np.nan_to_num(pa.compute.binary_length(batch.column(batch.num_columns - 1)).to_numpy(zero_copy_only=False)))
+        sizes = np.cumsum(np.nan_to_num(pc.binary_length(batch.column(batch.num_columns - 1)).to_numpy(zero_copy_only=False)))
         start = 0
         while start < batch.num_rows:
             before = sizes[start - 1] if start else 0

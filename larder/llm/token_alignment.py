@@ -21,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -171,11 +172,11 @@ def _add_counts(texts: DataFrame, counts: pa.Table) -> DataFrame:
             pairs, times = lists.flatten().to_numpy(), batch.column("times").flatten().to_numpy().astype(np.int64)
             at = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
             times = np.where(known[at] == pairs, times, 0) if len(known) else times * 0
-            ends = np.cumsum(pa.compute.list_value_length(lists).to_numpy())
+            ends = np.cumsum(pc.list_value_length(lists).to_numpy())
             columns = {n: batch.column(n) for n in names}
             for name, worth in (("n_best", best), ("count_sum", documents)):
                 line = np.concatenate([[0], np.cumsum(times * worth[at] if len(known) else times)])
-                columns[name] = pa.compute.add(columns[name], pa.array(np.diff(line[ends], prepend=0)))
+                columns[name] = pc.add(columns[name], pa.array(np.diff(line[ends], prepend=0)))
             yield pa.RecordBatch.from_arrays(list(columns.values()), names=names)
 
     return texts.mapInArrow(run, schema)
