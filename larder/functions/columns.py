@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 # month and day, ISO dates, and ISO date-times.
 DATE_FORMATS = ("M/d/yyyy", "yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss")
 
+# An optional sign, digits with at most one decimal point, an optional exponent.
+NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
 # Shelf-life and expiry labels, spelled as the reports publish them.
 LABEL_30 = "30 days"
 LABEL_60 = "30 - 60 days"
@@ -129,3 +132,14 @@ def parse_timestamp(c: str | Column, formats: Iterable[str] = DATE_FORMATS) -> C
         for fmt in formats
     ]
     return F.coalesce(*attempts)
+
+
+def is_number(c: str | Column) -> Column:
+    """True where text is a number; white space around it is ignored."""
+    return col(c).rlike(rf"\A\s*{NUMBER}\s*\z")
+
+
+def to_number(c: str | Column) -> Column:
+    """Text as a double, null where it isn't a number."""
+    c = col(c)
+    return F.when(is_number(c), F.regexp_replace(c, r"\s", "").try_cast("double"))

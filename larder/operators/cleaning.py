@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,14 +66,19 @@ def null_policy(
     return per_column.select("column_name", "null_count", action.alias("action"))
 
 
-def policy_columns(policy: DataFrame) -> dict[str, list[str]]:
-    """Collect a null policy (one row per column) into column lists per action."""
+def columns_by_action(policy: Sequence[Row]) -> dict[str, list[str]]:
+    """Column lists per action from the rows of a null policy."""
     out: dict[str, list[str]] = {DROP: [], IMPUTE: [], KEEP: []}
-    for row in policy.collect():
+    for row in policy:
         out[row["action"]].append(row["column_name"])
     return out
 
 
+def policy_columns(policy: DataFrame) -> dict[str, list[str]]:
+    """Collect a null policy (one row per column) into column lists per action."""
+    return columns_by_action(policy.collect())
+
+
 def drop_sparse_nulls(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows that are present (not null, not NaN) in every one of ``columns``."""
     if not columns:
@@ -168,17 +173,20 @@ def clean(
     threshold: float = 0.05,
     inclusive: bool = False,
     neighbours: int = 10,
+    actions: dict[str, list[str]] | None = None,
 ) -> DataFrame:
     """Run the whole cleaning sequence described in the module docstring.
 
     ``data_columns`` are compared for the policy and for duplicates;
     ``order_columns`` give file order (first row wins). Numeric ``impute``
     columns are filled by ``larder.operators.imputation.impute_knn`` using
-    exactly those columns as features.
+    exactly those columns as features, for which the first order column has
+    to be unique. ``actions`` is the null policy by column, if it is known already.
     """
     from larder.operators.imputation import impute_knn
 
-    actions = policy_columns(null_policy(df, data_columns, threshold, inclusive))
+    if actions is None:
+        actions = policy_columns(null_policy(df, data_columns, threshold, inclusive))
     out = drop_sparse_nulls(df, actions[DROP])
     impute = actions[IMPUTE]
     text = [c for c in impute if isinstance(out.schema[c].dataType, T.StringType)]

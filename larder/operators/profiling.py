@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,14 +118,13 @@ def _column_names(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return spark.createDataFrame([(c, i) for i, c in enumerate(columns)], "column_name string, _pos int")
 
 
-def profile_strings(df: DataFrame, columns: Sequence[str], approx_rsd: float | None = None) -> DataFrame:
+def profile_strings(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per text column: non-null count, distinct count, commonest value, its count.
 
     Ties for the commonest value go to the smallest value in code-point
     order. The commonest value needs a count per ``(column, value)``, which
     combines map-side; the distinct count is the number of those groups, so
-    it is exact at no extra cost. ``approx_rsd`` is accepted for callers
-    that budget for an estimate: the exact count is always within it.
+    it is exact at no extra cost.
     """
     cells = _long_values(df, columns, "string")
     freq = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
@@ -159,79 +159,107 @@ def _moments(cells: DataFrame) -> DataFrame:
 
 
 QUARTILES = (0.25, 0.5, 0.75)
-QUARTILE_NAMES = ("p25", "p50", "p75")
-
-
-def _exact_quartiles(cells: DataFrame, accuracy: int = 100_000) -> DataFrame:
-    """Linear-interpolation quartiles, exact, without one task per column.
-
-    The order statistics at ``q * (n - 1)`` are found by distributed
-    selection: a quantile sketch (relative rank error ``1 / accuracy``,
-    combined map-side) brackets each one between two values; one aggregate
-    counts the values below and inside each bracket, which proves the
-    wanted ranks lie inside (a bracket that misses, possible for tiny
-    columns, is widened to the whole column); only the distinct values
-    inside a bracket, about ``8 n / accuracy`` of them, then meet in one
-    task for a running count. The bracket table has three rows per column,
-    so broadcasting it is bounded by the schema, not the data.
+#: A value this near to a fence lies on it.
+FENCE_WIDTH = 0.000001
+
+
+#: Shares of the rows at which a bracket may be cut.
+CUTS = tuple(k / 1000 for k in range(1001))
+
+
+@dataclass
+class _Bracket:
+    """The values among which one rank of a column lies."""
+
+    rank: int
+    below: int
+    count: int
+    low: float
+    high: float
+    cuts: list[float]
+
+    def middle(self) -> tuple[float, float]:
+        """Two values between which the rank probably lies; never the whole bracket."""
+        at = int((self.rank - self.below) / max(1, self.count - 1) * (len(CUTS) - 1))
+        left, right = self.cuts[max(0, at - 1)], self.cuts[min(at + 2, len(CUTS) - 1)]
+        if left <= self.low and right >= self.high:
+            return (self.low, self.cuts[at]) if self.cuts[at] < self.high else (self.high, self.high)
+        return left, right
+
+    def narrowed(self, parts: dict[int, Row]) -> _Bracket:
+        """The part (below, in or above the middle) that holds the rank."""
+        below = self.below
+        for side in sorted(parts):
+            part = parts[side]
+            if self.rank < below + part["n"]:
+                return _Bracket(self.rank, below, part["n"], part["low"], part["high"], part["cuts"])
+            below += part["n"]
+        raise AssertionError("the rank lies beyond the bracket")
+
+
+def exact_quartiles(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float, float]]:
+    """Exact quartiles, linearly interpolated, of every column with a present value.
+
+    Each wanted rank lies in a bracket of values. A quantile sketch proposes a
+    narrow middle, and one aggregate counts exactly what lies below, in and above
+    it; the part that holds the rank is the next bracket, until it has one value.
+    A sketch that misses costs another pass, not the result. Values never meet in one task,
+    and a pass returns three short rows per rank to the driver.
     """
-    spark = cells.sparkSession
-    margin = 4.0 / accuracy
-    probs = sorted({min(1.0, max(0.0, q + d)) for q in QUARTILES for d in (-margin, margin)})
-    sketch = cells.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("value", probs, accuracy).alias("cut")
-    )
-    rows = []
-    for r in sketch.collect():
-        n, cut = r["n"], dict(zip(probs, r["cut"]))
-        for j, q in enumerate(QUARTILES):
-            pos = q * (n - 1)
-            lower = cut[min(1.0, max(0.0, q - margin))]
-            upper = cut[min(1.0, max(0.0, q + margin))]
-            rows.append((r["column_name"], j, math.floor(pos), math.ceil(pos), pos - math.floor(pos), lower, upper))
-    schema = "column_name string, _j int, _lo long, _hi long, _t double, _lower double, _upper double"
-    brackets = spark.createDataFrame(rows, schema)
+    cells = _long_values(df, columns, "double")
     value = F.col("value")
-    inside = (value >= F.col("_lower")) & (value <= F.col("_upper"))
-    checked = (
-        cells.join(F.broadcast(brackets), "column_name")
-        .groupBy("column_name", "_j")
-        .agg(F.count_if(value < F.col("_lower")).alias("_below"), F.count_if(inside).alias("_inside"))
-    )
-    ranks = {(c, j): (lo, hi) for c, j, lo, hi, _t, _lower, _upper in rows}
-    ok = {}
-    for r in checked.collect():
-        lo, hi = ranks[(r["column_name"], r["_j"])]
-        if r["_below"] <= lo and hi < r["_below"] + r["_inside"]:
-            ok[(r["column_name"], r["_j"])] = r["_below"]
-    widened = [
-        (c, j, lo, hi, t, lower, upper, ok[(c, j)])
-        if (c, j) in ok
-        else (c, j, lo, hi, t, float("-inf"), float("inf"), 0)
-        for c, j, lo, hi, t, lower, upper in rows
+    measures = [
+        F.count(F.lit(1)).alias("n"),
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
+        F.percentile_approx(value, list(CUTS), 10_000).alias("cuts"),
     ]
-    brackets = spark.createDataFrame(widened, schema + ", _below long")
-    hist = (
-        cells.join(F.broadcast(brackets), "column_name")
-        .where(inside)
-        .groupBy("column_name", "_j", "value")
-        .agg(F.count(F.lit(1)).alias("_n"), F.first("_lo").alias("_lo"), F.first("_hi").alias("_hi"),
-             F.first("_t").alias("_t"), F.first("_below").alias("_below"))
-    )
-    upto = Window.partitionBy("column_name", "_j").orderBy("value").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    hist = hist.withColumn("_cum", F.sum("_n").over(upto) + F.col("_below"))
-    per_quartile = hist.groupBy("column_name", "_j").agg(
-        F.min(F.when(F.col("_cum") > F.col("_lo"), value)).alias("_vlo"),
-        F.min(F.when(F.col("_cum") > F.col("_hi"), value)).alias("_vhi"),
-        F.first("_t").alias("_t"),
-    )
-    interpolated = (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_t")).alias("_p")
-    per_quartile = per_quartile.select("column_name", "_j", interpolated)
-    return per_quartile.groupBy("column_name").agg(
-        *[F.max(F.when(F.col("_j") == j, F.col("_p"))).alias(name) for j, name in enumerate(QUARTILE_NAMES)]
-    )
+    whole = {r["column_name"]: r for r in cells.groupBy("column_name").agg(*measures).collect()}
+    brackets = {}
+    for column, r in whole.items():
+        for q in QUARTILES:
+            for rank in {math.floor(q * (r["n"] - 1)), math.ceil(q * (r["n"] - 1))}:
+                brackets[column, rank] = _Bracket(rank, 0, r["n"], r["low"], r["high"], r["cuts"])
+    while wide := {k: b for k, b in brackets.items() if b.low < b.high}:
+        rows = [(column, rank, b.low, b.high, *b.middle()) for (column, rank), b in wide.items()]
+        places = df.sparkSession.createDataFrame(rows, "column_name string, rank long, _low double, _high double, _left double, _right double")
+        met = cells.join(F.broadcast(places), "column_name").where(value.between(F.col("_low"), F.col("_high")))
+        side = F.when(value < F.col("_left"), -1).when(value > F.col("_right"), 1).otherwise(0).alias("side")
+        parts: dict = {k: {} for k in wide}
+        for r in met.groupBy("column_name", "rank", side).agg(*measures).collect():
+            parts[r["column_name"], r["rank"]][r["side"]] = r
+        brackets |= {k: b.narrowed(parts[k]) for k, b in wide.items()}
+
+    def at(column: str, q: float) -> float:
+        place = q * (whole[column]["n"] - 1)
+        lower, upper = (brackets[column, f(place)].low for f in (math.floor, math.ceil))
+        return lower + (upper - lower) * (place - math.floor(place))
+
+    return {column: tuple(at(column, q) for q in QUARTILES) for column in whole}
+
+
+def _exact_quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    found = [(c, *values) for c, values in exact_quartiles(df, columns).items()]
+    return df.sparkSession.createDataFrame(found, "column_name string, p25 double, p50 double, p75 double")
+
+
+def measure_outliers(df: DataFrame, columns: Sequence[str], order_key: str) -> DataFrame:
+    """Values that lie far outside the middle half of their column.
+
+    The fences are one and a half times the distance between the quartiles below
+    the first and above the third. Columns: ``order_key``, ``column_name``,
+    ``value``, ``low_fence``, ``high_fence``. Missing values are no outliers.
+    """
+    fences = {c: (p25 - 1.5 * (p75 - p25), p75 + 1.5 * (p75 - p25)) for c, (p25, _, p75) in exact_quartiles(df, columns).items()}
+    cells = []
+    for c, (low, high) in fences.items():
+        value = F.col(c).cast("double")
+        outside = ~is_missing(c, _dtype(df, c)) & ((value < F.lit(low - FENCE_WIDTH)) | (value > F.lit(high + FENCE_WIDTH)))
+        named = {"column_name": F.lit(c), "value": value, "low_fence": F.lit(low), "high_fence": F.lit(high)}
+        cells.append(F.when(outside, F.struct(*[v.alias(k) for k, v in named.items()])))
+    if not cells:
+        cells = [F.lit(None).cast("struct<column_name:string,value:double,low_fence:double,high_fence:double>")]
+    return df.select(order_key, F.explode(F.array_compact(F.array(*cells))).alias("_o")).select(order_key, "_o.*")
 
 
 def _approx_quartiles(cells: DataFrame, accuracy: int) -> DataFrame:
@@ -257,7 +285,7 @@ def profile_numeric(
     and null statistics.
     """
     cells = _long_values(df, columns, "double")
-    quartiles = _approx_quartiles(cells, accuracy) if approx else _exact_quartiles(cells)
+    quartiles = _approx_quartiles(cells, accuracy) if approx else _exact_quartiles(df, columns)
     stats = _moments(cells).join(quartiles, "column_name")
     return (
         _column_names(df, columns)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.functions.columns import is_number, parse_timestamp
 from larder.plans.reports import supplier_backorder_rate
 
 #: White space of any script; Java's and DuckDB's expressions agree on it.
@@ -94,3 +97,25 @@ def supplier_replacements(inv: DataFrame, k: int = 3) -> DataFrame:
     return wanting.join(candidates.where(F.col("candidate_rank") <= k), "category", "left").select(
         "supplier_name", "backorder_pct", "category", "candidate_name", "candidate_pct", "candidate_active", "candidate_rank"
     )
+
+
+def column_type_audit(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """What the values of each text column look like, over all files in one pass.
+
+    Columns: ``column_name``; ``non_null``; ``numbers`` and ``dates``, the values that are one;
+    ``inferred_type``, ``number`` if every value is a number and otherwise ``text``,
+    since one stray text makes a column text.
+    """
+    evidence = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.count(c).alias("non_null"),
+            F.count_if(is_number(c)).alias("numbers"),
+            F.count_if(parse_timestamp(c).isNotNull()).alias("dates"),
+        )
+        for c in columns
+    ]
+    found = records.agg(*[e.alias(f"_{i}") for i, e in enumerate(evidence)])
+    found = found.select(F.inline(F.array(*[F.col(f"_{i}") for i in range(len(columns))])))
+    inferred = F.when(F.col("numbers") == F.col("non_null"), "number").otherwise("text")
+    return found.withColumn("inferred_type", inferred)

@@ -12,8 +12,8 @@ The cleaned rows are checkpointed once (to the cluster's
 ``spark.checkpoint.dir``) so validation, the target write and the
 quarantine write read the same materialised rows instead of repeating the
 de-duplication shuffle, and so a lost executor does not replay the whole
-lineage. Publication is a snapshot commit: a run stopped at any point
-leaves the previous version visible and a rerun needs no cleanup.
+lineage. A new load becomes visible by one switch: a run stopped at any point
+leaves the earlier load in place and a rerun needs no cleanup.
 
 ``run_scheduled`` adds what a scheduler provided: one active run per
 target and one retry after a pause.
@@ -34,11 +34,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larder.operators.cleaning import clean
+from larder.functions.columns import to_number
+from larder.operators.cleaning import DROP, clean, columns_by_action, null_policy, policy_columns
 from larder.operators.contract import broken_rules
-from larder.operators.profiling import duplicate_count, null_counts
+from larder.operators.profiling import duplicate_count
+from larder.plans.views import publish_lasting_views
 from larder.schema import (
     DATE_COLUMNS,
+    FIGURE_COLUMNS,
     INVENTORY_COLUMNS,
     INVENTORY_SCHEMA,
     RAW_DATA_COLUMNS,
@@ -48,7 +51,7 @@ from larder.schema import (
 from larder.sources import csv_text, snapshots
 from larder.sources.fs import ClusterFs
 from larder.sources.sinks import ContractViolation
-from larder.workspace import checkpointed
+from larder.workspace import checkpointed, checkpointed_with_counts
 
 FAIL, QUARANTINE = "fail", "quarantine"
 
@@ -57,7 +60,6 @@ FAIL, QUARANTINE = "fail", "quarantine"
 class RefreshResult:
     loaded: int
     quarantined: int
-    version: int | None
 
 
 def quarantine_schema(key_fields: Sequence[T.StructField]) -> T.StructType:
@@ -67,16 +69,22 @@ def quarantine_schema(key_fields: Sequence[T.StructField]) -> T.StructType:
     )
 
 
-def quality_report(raw: DataFrame, data_columns: Sequence[str] = RAW_DATA_COLUMNS) -> dict:
-    """Null counts per column and the duplicate count, before cleaning."""
-    nulls = {r["column_name"]: r["null_count"] for r in null_counts(raw, data_columns).collect()}
-    dupes = duplicate_count(raw, data_columns).first()["duplicate_rows"]
-    return {"null_counts": nulls, "duplicate_rows": dupes}
+def report_quality(raw: DataFrame, data_columns: Sequence[str], log) -> dict[str, list[str]]:
+    """Log null counts and the number of repeated rows before cleaning; return the null policy.
+
+    The policy comes from the same null counts, so cleaning need not count again.
+    """
+    policy = null_policy(raw, data_columns).collect()
+    repeated = duplicate_count(raw, data_columns).first()["duplicate_rows"]
+    report = {"null_counts": {r["column_name"]: r["null_count"] for r in policy}, "duplicate_rows": repeated}
+    log(f"export quality: {json.dumps(report, sort_keys=True)}")
+    return columns_by_action(policy)
 
 
-def clean_export(raw: DataFrame) -> DataFrame:
+def clean_export(raw: DataFrame, actions: dict[str, list[str]] | None = None) -> DataFrame:
     """Clean a raw export: ``row_no`` plus the ten canonical columns."""
-    cleaned = clean(raw, RAW_DATA_COLUMNS, [RAW_ORDER_KEY], RAW_DATE_COLUMNS)
+    rows = raw.select(RAW_ORDER_KEY, *RAW_DATA_COLUMNS)
+    cleaned = clean(rows, RAW_DATA_COLUMNS, [RAW_ORDER_KEY], RAW_DATE_COLUMNS, actions=actions)
     return cleaned.select(RAW_ORDER_KEY, *INVENTORY_COLUMNS)
 
 
@@ -86,28 +94,30 @@ def publish_checked(
     target: str,
     quarantine: str | None = None,
     on_violation: str = FAIL,
+    schema: T.StructType = INVENTORY_SCHEMA,
 ) -> RefreshResult:
-    """Validate cleaned rows, then replace the target (and quarantine) contents."""
+    """Validate cleaned rows, then replace the target (and quarantine) contents.
+
+    The ten inventory columns have to meet the table contract; ``schema`` may
+    hold more columns, which may be null.
+    """
     if on_violation == QUARANTINE and quarantine is None:
         raise ValueError("name a quarantine table, or rows that break the contract would be lost")
     spark = cleaned.sparkSession
-    staged = checkpointed(cleaned.withColumn("_broken", broken_rules()))
     ok = F.size("_broken") == 0
-    counts = staged.agg(F.count_if(ok).alias("good"), F.count_if(~ok).alias("bad")).first()
-    good, bad = int(counts["good"]), int(counts["bad"])
-    if bad and on_violation == FAIL:
+    staged, counts = checkpointed_with_counts(
+        cleaned.withColumn("_broken", broken_rules()), good=F.count_if(ok), bad=F.count_if(~ok)
+    )
+    if counts["bad"] and on_violation == FAIL:
         rules = staged.select(F.explode("_broken").alias("b")).groupBy("b.column_name", "b.rule").count()
         raise ContractViolation({(r["column_name"], r["rule"]): r["count"] for r in rules.collect()})
-    snapshots.create(spark, target, INVENTORY_SCHEMA)
-    run_id = snapshots.new_run_id()
-    part = snapshots.write_part(staged.where(ok), target, INVENTORY_SCHEMA, run_id)
+    load = snapshots.write_load(staged.where(ok), target, schema)
     if quarantine is not None:
-        q_schema = quarantine_schema([staged.schema[k] for k in key_columns])
-        snapshots.create(spark, quarantine, q_schema)
         bad_rows = staged.where(~ok).select(*key_columns, F.explode("_broken").alias("b"))
-        snapshots.replace(bad_rows.select(*key_columns, "b.column_name", "b.rule"), quarantine, q_schema)
-    version = snapshots.commit_replace(spark, target, part, INVENTORY_SCHEMA, run_id)
-    return RefreshResult(loaded=good, quarantined=bad, version=version)
+        bad_rows = bad_rows.select(*key_columns, "b.column_name", "b.rule")
+        snapshots.replace(bad_rows, quarantine, quarantine_schema([staged.schema[k] for k in key_columns]))
+    snapshots.publish(spark, target, load)
+    return RefreshResult(loaded=counts["good"], quarantined=counts["bad"])
 
 
 def refresh(
@@ -118,9 +128,7 @@ def refresh(
     log=print,
 ) -> RefreshResult:
     """The whole refresh of ``target`` from one raw export."""
-    report = quality_report(raw)
-    log(f"raw export quality: {json.dumps(report, sort_keys=True)}")
-    cleaned = clean_export(raw)
+    cleaned = clean_export(raw, report_quality(raw, RAW_DATA_COLUMNS, log))
     log(f"cleaned schema: {cleaned.schema.simpleString()}")
     result = publish_checked(cleaned, [RAW_ORDER_KEY], target, quarantine, on_violation)
     log(f"loaded {result.loaded} rows, quarantined {result.quarantined}")
@@ -137,24 +145,61 @@ def refresh_from_csv(
 ) -> RefreshResult:
     """The refresh fed by CSV files given as lines ``(file_name, line_no, line)``.
 
-    Records are parsed with ``larder.sources.csv_text``; malformed ones
-    replace the contents of the table ``malformed``, so that they can be
-    mended and sent again. File order is ``(file_name, line_no)``. From there
-    on the job is that of ``refresh``.
+    The files' headers tell which columns there are: those of the inventory
+    table, and stock figures beside them in some exports. All are cleaned
+    together and loaded. Text among the figures that isn't a number counts as
+    missing. Malformed records replace the contents of the table ``malformed``,
+    so that they can be mended and sent again. File order is ``(file_name, line_no)``.
     """
-    order = ["file_name", "line_no"]
-    bad = csv_text.malformed_lines(lines)
+    columns = csv_text.header_columns(lines)
+    bad = csv_text.malformed_lines(lines, columns=columns)
     snapshots.replace(bad, malformed, bad.schema)
     log(f"malformed CSV records kept in {malformed}: {snapshots.read(lines.sparkSession, malformed).count()}")
-    records = checkpointed(csv_text.parse_lines(lines))
-    log(f"CSV export quality: {json.dumps(quality_report(records, INVENTORY_COLUMNS), sort_keys=True)}")
-    cleaned = clean(records, INVENTORY_COLUMNS, order, DATE_COLUMNS)
+    records, order = csv_text.parse_lines(lines, columns=columns), ["file_name", "line_no"]
+    figures = [c for c in columns if c in FIGURE_COLUMNS]
+    if figures:  # neighbours that are equally near are taken by one number that follows file order
+        records = records.withColumns({c: to_number(c) for c in figures})
+        records = records.orderBy(*order).withColumn("file_order", F.monotonically_increasing_id())
+        order = ["file_order", *order]
+    records = checkpointed(records)
+    actions = report_quality(records, columns, log)
+    cleaned = clean(records, columns, order, DATE_COLUMNS, actions=actions)
     log(f"cleaned schema: {cleaned.schema.simpleString()}")
-    result = publish_checked(cleaned, order, target, quarantine, on_violation)
+    others = [T.StructField(c, cleaned.schema[c].dataType, True) for c in columns if c not in INVENTORY_COLUMNS]
+    schema = T.StructType([*INVENTORY_SCHEMA.fields, *others])
+    result = publish_checked(cleaned, ["file_name", "line_no"], target, quarantine, on_violation, schema)
     log(f"loaded {result.loaded} rows, quarantined {result.quarantined}")
     return result
 
 
+def reconcile(raw: DataFrame) -> DataFrame:
+    """What became of the rows of each export file in a refresh.
+
+    Columns: ``file_name``; ``rows_read``; ``rows_dropped``, for a gap in a column with
+    few; ``rows_repeated``, because an equal row with a smaller key stays;
+    ``rows_quarantined``, for breaking the table contract; ``rows_loaded``. The last four
+    sum to the first. Policy, modes and repeats are judged over all files together.
+    """
+    actions = policy_columns(null_policy(raw, RAW_DATA_COLUMNS))
+    kept = F.lit(True)
+    for c in actions[DROP]:
+        kept &= F.col(c).isNotNull()
+    file = raw.select(RAW_ORDER_KEY, F.col("file_name").alias("source_file"), *RAW_DATA_COLUMNS)
+    cleaned = clean(file, RAW_DATA_COLUMNS, [RAW_ORDER_KEY], RAW_DATE_COLUMNS, actions=actions)
+    ok, one, none = F.size(broken_rules()) == 0, F.lit(1), F.lit(0)
+    read = raw.select("file_name", one.alias("read"), F.when(kept, 0).otherwise(1).alias("dropped"), none.alias("bad"), none.alias("loaded"))
+    left = cleaned.select("source_file", none, none, F.when(ok, 0).otherwise(1), F.when(ok, 1).otherwise(0))
+    sums = read.union(left).groupBy("file_name").agg(*[F.sum(c).alias(c) for c in ("read", "dropped", "bad", "loaded")])
+    return sums.select(
+        "file_name",
+        F.col("read").alias("rows_read"),
+        F.col("dropped").alias("rows_dropped"),
+        (F.col("read") - F.col("dropped") - F.col("bad") - F.col("loaded")).alias("rows_repeated"),
+        F.col("bad").alias("rows_quarantined"),
+        F.col("loaded").alias("rows_loaded"),
+    )
+
+
 @contextmanager
 def single_run(spark: SparkSession, target: str, stale_after_seconds: float = 300.0, beat_seconds: float = 30.0):
     """Allow one active run per target.
@@ -241,6 +286,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser.add_argument("target", help="inventory table folder")
     parser.add_argument("--quarantine", help="quarantine table folder; loads passing rows instead of failing")
     parser.add_argument("--malformed", help="read CSV files, and keep malformed records in this table folder")
+    parser.add_argument("--views", help="database of the shared catalog in which to publish the report views")
     parser.add_argument("--retries", type=int, default=1)
     parser.add_argument("--retry-delay", type=float, default=120.0)
     args = parser.parse_args(argv)
@@ -257,6 +303,8 @@ def main(argv: Sequence[str] | None = None) -> int:
             args.retry_delay,
             malformed=args.malformed,
         )
+        if args.views:
+            publish_lasting_views(spark, args.target, args.views)
     except ContractViolation as err:
         print(str(err), file=sys.stderr)
         return 2

@@ -32,7 +32,7 @@ from larder.functions.columns import (
     span_label,
     whole_days,
 )
-from larder.operators.ranking import rank_by_count
+from larder.operators.ranking import rank_by_count, rank_by_counts
 from larder.schema import INVENTORY_COLUMNS
 
 BACKORDERED = "Backordered"
@@ -258,8 +258,7 @@ def _status_ranks(inv: DataFrame) -> DataFrame:
         F.count_if(_is(DISCONTINUED)).alias("total_discontinued"),
         F.count_if(_is(ACTIVE)).alias("total_active"),
     )
-    ranked = rank_by_count(counts, "total_discontinued", "discontinued_rank")
-    ranked = rank_by_count(ranked, "total_active", "active_rank")
+    ranked = rank_by_counts(counts, {"total_discontinued": "discontinued_rank", "total_active": "active_rank"})
     return ranked.select(
         "supplier_name", "total_discontinued", "total_active", "discontinued_rank", "active_rank"
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import cleaning, contract, imputation, profiling
-from larder.plans import audits, refresh, reports, views
+from larder.plans import audits, refresh, reports, status_history, views
 from larder.schema import (
     INVENTORY_COLUMNS,
     RAW_DATA_COLUMNS,
@@ -27,6 +27,7 @@ from larder.sources.tables import (
     MEASURES,
     RAW_EXPORT,
     STATUS_EXPORTS,
+    WIDE_CSV_LINES,
     read_table,
     table_scan as _table_scan,
 )
@@ -65,7 +66,8 @@ def profile_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_strings_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.profile_strings(_raw(spark, data_dir), RAW_DATA_COLUMNS, approx_rsd=0.01)
+    """The exact distinct counts come with the commonest values, so an estimate would save nothing."""
+    return profiling.profile_strings(_raw(spark, data_dir), RAW_DATA_COLUMNS)
 
 
 def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,6 +207,13 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_text.parse_lines(_csv_lines(spark, data_dir))
 
 
+def column_type_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbers, dates and other text in each column of the CSV files with stock figures."""
+    lines = read_table(spark, data_dir, WIDE_CSV_LINES)
+    columns = csv_text.header_columns(lines)
+    return audits.column_type_audit(csv_text.parse_lines(lines, columns=columns), columns)
+
+
 # -- loading -----------------------------------------------------------------------
 
 
@@ -240,6 +249,27 @@ def csv_etl_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.read(spark, target)
 
 
+def full_csv_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh an empty table from CSV files that also hold stock figures: text, numbers and dates together."""
+    tables = [scratch_table(spark, name) for name in ("malformed", "inventory", "quarantine")]
+    refresh.refresh_from_csv(read_table(spark, data_dir, WIDE_CSV_LINES), *tables, refresh.QUARANTINE)
+    return snapshots.read(spark, tables[1])
+
+
+def refresh_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of the rows of each export file: dropped, repeated, quarantined or loaded."""
+    return refresh.reconcile(_raw(spark, data_dir))
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh a table, publish the lasting report views over it, and read them from another session."""
+    target, quarantine, place = (scratch_table(spark, name) for name in ("inventory", "quarantine", "dashboard"))
+    refresh.refresh(_raw(spark, data_dir), target, quarantine, refresh.QUARANTINE)
+    database = place.rsplit("/", 1)[1].replace("-", "_").lower()
+    views.publish_lasting_views(spark, target, database, place)
+    return views.dashboard_figures(spark.newSession(), database)
+
+
 def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the loaded inventory rows to a table that does not exist yet; read it back."""
     target = scratch_table(spark, "inventory")
@@ -399,6 +429,17 @@ def status_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.status_spelling_audit(_inventory(spark, data_dir))
 
 
+def measure_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock figures far outside the middle half of their column."""
+    df = _measures(spark, data_dir)
+    return profiling.measure_outliers(df, profiling.numeric_columns(df, exclude=[RAW_ORDER_KEY]), RAW_ORDER_KEY)
+
+
+def daily_status_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items in each stock status at the end of every day, and those that entered it."""
+    return status_history.daily_status_trend(read_table(spark, data_dir, STATUS_EXPORTS))
+
+
 def late_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late files of both kinds of export."""
     statuses = read_table(spark, data_dir, STATUS_EXPORTS)

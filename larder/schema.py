@@ -21,6 +21,10 @@ INVENTORY_COLUMNS = (
 TEXT_COLUMNS = INVENTORY_COLUMNS[:7]
 DATE_COLUMNS = INVENTORY_COLUMNS[7:]
 
+# What some exports also hold about the stock. Prices are text such as `$4.50`.
+STOCK_COLUMNS = ("stock_quantity", "reorder_level", "unit_price", "sales_volume", "turnover_rate")
+FIGURE_COLUMNS = ("stock_quantity", "reorder_level", "sales_volume", "turnover_rate")
+
 # Declared layout of the loaded table: every column NOT NULL, timestamps
 # without a time zone.
 INVENTORY_SCHEMA = T.StructType(

@@ -22,12 +22,14 @@ Rules, as a pandas-style CSV read of the export would apply them:
 
 from __future__ import annotations
 
+import csv
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.schema import HEADER_ALIASES, INVENTORY_COLUMNS
+from larder.schema import HEADER_ALIASES, INVENTORY_COLUMNS, STOCK_COLUMNS, canonical_name
 
 # Field texts read as missing values (the common CSV reader defaults).
 MISSING_TOKENS = (
@@ -84,17 +86,43 @@ def canonical_header(name: Column) -> Column:
     return F.coalesce(mapped, lowered)
 
 
-def _headers(lines: DataFrame, file_col: str, order_cols: Sequence[str], width: int) -> DataFrame:
-    """One row per file: where its header is, and the canonical names in file order.
+def _header_lines(lines: DataFrame, file_col: str, order_cols: Sequence[str]) -> DataFrame:
+    """One row per file: where its header is (``_header``), and its ``line`` without a byte-order mark.
 
     Only order keys are aggregated, map-side first; the text is then fetched
-    for the header lines alone. A header of another width has null names.
+    for the header lines alone.
     """
     place = F.struct(*order_cols) if len(order_cols) > 1 else F.col(order_cols[0])
     first = lines.groupBy(file_col).agg(F.min(place).alias("_header"))
     found = lines.withColumn("_header", place).join(first, [file_col, "_header"], "left_semi")
-    text = F.regexp_replace("line", "^" + BOM, "")
-    parsed = found.select(file_col, "_header", _fields(text, width).alias("_names"))
+    return found.select(file_col, "_header", F.regexp_replace("line", "^" + BOM, "").alias("line"))
+
+
+def header_columns(
+    lines: DataFrame, file_col: str = "file_name", order_cols: Sequence[str] = ("line_no",)
+) -> tuple[str, ...]:
+    """The canonical columns that the files have, in whatever order each lists them.
+
+    Files may differ in spelling and order. Where some also name other columns,
+    those named by most files are meant.
+    The columns of the inventory table come first. Only distinct headers are collected.
+    """
+    known = (*INVENTORY_COLUMNS, *STOCK_COLUMNS)
+    headers = _header_lines(lines, file_col, order_cols).groupBy("line").count().collect()
+    votes: Counter[tuple[str, ...]] = Counter()
+    for row in headers:
+        names = {canonical_name(n) for n in next(csv.reader([row["line"]]), [])}
+        votes[(*(c for c in known if c in names), *sorted(names - set(known)))] += row["count"]
+    return min(votes, key=lambda columns: (-votes[columns], columns)) if votes else INVENTORY_COLUMNS
+
+
+def _headers(lines: DataFrame, file_col: str, order_cols: Sequence[str], width: int) -> DataFrame:
+    """One row per file: where its header is, and the canonical names in file order.
+
+    A header of another width has null names.
+    """
+    found = _header_lines(lines, file_col, order_cols)
+    parsed = found.select(file_col, "_header", _fields(F.col("line"), width).alias("_names"))
     names = F.transform(_as_array("_names", width), canonical_header)
     return parsed.select(file_col, "_header", F.when(F.col(f"_names.{MALFORMED}").isNull(), names).alias("_names"))
 

@@ -2,7 +2,7 @@
 
 ``table_append`` and ``table_full_refresh`` write snapshot tables (see
 ``larder.sources.snapshots``): columns are matched by name, no order key is
-written, and the declared schema survives every refresh. ``jdbc_full_refresh``
+written, and the table's columns survive every refresh. ``jdbc_full_refresh``
 replaces an external database table's rows while keeping its definition.
 """
 
@@ -40,26 +40,24 @@ def validate(df: DataFrame) -> None:
         raise ContractViolation(broken)
 
 
-def table_append(df: DataFrame, table: str, schema: T.StructType = INVENTORY_SCHEMA) -> int:
+def table_append(df: DataFrame, table: str, schema: T.StructType = INVENTORY_SCHEMA) -> None:
     """Append rows by column name, creating the table with ``schema`` if missing."""
-    return snapshots.append(df, table, schema)
+    snapshots.append(df, table, schema)
 
 
 def table_full_refresh(
     df: DataFrame, table: str, schema: T.StructType = INVENTORY_SCHEMA, check: bool = True
-) -> int:
-    """Replace the table's rows with ``df``, keeping its definition.
+) -> None:
+    """Replace the table's rows with ``df``, keeping its columns.
 
     Creates the table if it does not exist. With ``check`` the rows are
     validated against the contract before anything is written; a rejected
     or stopped refresh leaves the earlier rows in place.
     """
-    spark = df.sparkSession
-    snapshots.create(spark, table, schema)
-    declared = snapshots.schema_of(spark, table)
+    snapshots.create(df.sparkSession, table, schema)
     if check:
         validate(df)
-    return snapshots.replace(df, table, declared)
+    snapshots.replace(df, table)
 
 
 def jdbc_full_refresh(

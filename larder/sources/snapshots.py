@@ -1,26 +1,16 @@
-"""Tables published as committed snapshots, safe to replace while being read.
+"""Tables that can be replaced while they are being read.
 
 Spark's file ``overwrite`` deletes the old files before the new ones are
-complete, so a failed or stopped write leaves an empty or partial table. A
-snapshot table instead keeps:
-
-``<table>/data/<run id>/``      Parquet written by one Spark job
-``<table>/_commits/<version>``  one small JSON record per committed version
-
-A version lists the data folders that make up the table and its declared
-schema. Writers first write their data folder, then create the next
-version's record; a record appears whole or not at all, and of two writers racing
-for one version the slower starts again from the other's. Readers read the
-folders of the newest record only, so they never see a partly written
-table, and a run that died mid-write leaves an unreferenced folder that
-no reader ever sees. Replacing the contents is a new version listing only
-the new folder; appending lists the previous folders plus the new one.
+complete. So each load is written by Spark to a new folder of the table, and a
+one-line pointer file is then switched to it. Readers see the earlier load
+or the new one, never a part of it, and a load that stopped half-way is a
+folder that nobody reads. Appended rows are written out of sight and join the
+current load by one rename.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +18,7 @@ from pyspark.sql import types as T
 
 from larder.sources.fs import ClusterFs
 
-COMMITS = "_commits"
-DATA = "data"
+POINTER = "_current"
 
 
 def new_run_id() -> str:
@@ -37,65 +26,23 @@ def new_run_id() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def _versions(fs: ClusterFs, table: str) -> list[int]:
-    names = fs.list_names(f"{table}/{COMMITS}")
-    return sorted(int(n[: -len(".json")]) for n in names if n.endswith(".json") and n[:-5].isdigit())
-
-
-def latest_commit(spark: SparkSession, table: str) -> dict | None:
+def current_load(spark: SparkSession, table: str) -> str | None:
+    """The folder with the table's present rows; None if there is no table."""
     fs = ClusterFs(spark, table)
-    versions = _versions(fs, table)
-    if not versions:
-        return None
-    return json.loads(fs.read_text(f"{table}/{COMMITS}/{versions[-1]:020d}.json"))
+    pointer = f"{table}/{POINTER}"
+    return f"{table}/{fs.read_text(pointer).strip()}" if fs.exists(pointer) else None
 
 
 def exists(spark: SparkSession, table: str) -> bool:
-    return latest_commit(spark, table) is not None
-
-
-def _commit(
-    spark: SparkSession, table: str, part: str | None, schema: T.StructType, run_id: str, keep_parts: bool
-) -> int:
-    """Commit the version after the newest one; start again from the newest if another writer was faster."""
-    fs = ClusterFs(spark, table)
-    while True:
-        newest = latest_commit(spark, table)
-        version = newest["version"] + 1 if newest else 0
-        parts = list(newest["parts"]) if newest and keep_parts else []
-        record = {
-            "version": version,
-            "run_id": run_id,
-            "parts": parts + ([part] if part else []),
-            "schema": schema.json(),
-        }
-        if fs.create_exclusive(f"{table}/{COMMITS}/{version:020d}.json", json.dumps(record)):
-            return version
-
-
-def create(spark: SparkSession, table: str, schema: T.StructType) -> None:
-    """Create an empty table with a declared schema unless it exists."""
-    if not exists(spark, table):
-        _commit(spark, table, None, schema, new_run_id(), keep_parts=True)
-
-
-def schema_of(spark: SparkSession, table: str) -> T.StructType:
-    commit = latest_commit(spark, table)
-    if commit is None:
-        raise FileNotFoundError(f"no table at {table}")
-    return T.StructType.fromJson(json.loads(commit["schema"]))
+    return current_load(spark, table) is not None
 
 
 def read(spark: SparkSession, table: str) -> DataFrame:
-    """The rows of the newest committed version, in its declared schema."""
-    commit = latest_commit(spark, table)
-    if commit is None:
+    """The table's present rows."""
+    load = current_load(spark, table)
+    if load is None:
         raise FileNotFoundError(f"no table at {table}")
-    schema = T.StructType.fromJson(json.loads(commit["schema"]))
-    if not commit["parts"]:
-        return spark.createDataFrame([], schema)
-    paths = [f"{table}/{part}" for part in commit["parts"]]
-    return spark.read.schema(schema).parquet(*paths)
+    return spark.read.option("recursiveFileLookup", True).parquet(load)
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -106,38 +53,36 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def write_part(df: DataFrame, table: str, schema: T.StructType, run_id: str) -> str:
-    """Write rows into a new, not yet visible data folder; return its name."""
-    part = f"{DATA}/{run_id}"
-    conform(df, schema).write.mode("errorifexists").parquet(f"{table}/{part}")
-    return part
+def write_load(df: DataFrame, table: str, schema: T.StructType) -> str:
+    """Write rows to a new load that no reader sees yet; return its folder."""
+    load = f"{table}/{new_run_id()}"
+    conform(df, schema).write.mode("errorifexists").parquet(f"{load}/first")
+    return load
 
 
-def commit_replace(spark: SparkSession, table: str, part: str, schema: T.StructType, run_id: str) -> int:
-    """Make ``part`` the whole table."""
-    return _commit(spark, table, part, schema, run_id, keep_parts=False)
+def publish(spark: SparkSession, table: str, load: str) -> None:
+    """Make a written load the table's contents."""
+    ClusterFs(spark, table).replace_text(f"{table}/{POINTER}", load.rsplit("/", 1)[1])
 
 
-def commit_append(spark: SparkSession, table: str, part: str, schema: T.StructType, run_id: str) -> int:
-    """Add ``part`` to the table's current folders."""
-    return _commit(spark, table, part, schema, run_id, keep_parts=True)
+def create(spark: SparkSession, table: str, schema: T.StructType) -> None:
+    """Create an empty table unless it exists."""
+    if not exists(spark, table):
+        publish(spark, table, write_load(spark.createDataFrame([], schema), table, schema))
 
 
-def replace(df: DataFrame, table: str, schema: T.StructType | None = None) -> int:
-    """Replace the table's contents with ``df``; earlier rows survive any failure."""
+def replace(df: DataFrame, table: str, schema: T.StructType | None = None) -> None:
+    """Replace the table's rows with ``df``, in the table's own layout unless another is given."""
     spark = df.sparkSession
-    schema = schema or schema_of(spark, table)
-    run_id = new_run_id()
-    part = write_part(df, table, schema, run_id)
-    return commit_replace(spark, table, part, schema, run_id)
+    publish(spark, table, write_load(df, table, schema or read(spark, table).schema))
 
 
-def append(df: DataFrame, table: str, schema: T.StructType | None = None) -> int:
-    """Append ``df`` by column name, creating the table with ``schema`` if missing."""
+def append(df: DataFrame, table: str, schema: T.StructType) -> None:
+    """Add ``df`` by column name, creating the table with ``schema`` if missing."""
     spark = df.sparkSession
-    if schema is not None:
-        create(spark, table, schema)
-    schema = schema_of(spark, table)
-    run_id = new_run_id()
-    part = write_part(df, table, schema, run_id)
-    return commit_append(spark, table, part, schema, run_id)
+    create(spark, table, schema)
+    load = current_load(spark, table)
+    part = new_run_id()
+    conform(df, read(spark, table).schema).write.mode("errorifexists").parquet(f"{load}/_{part}")
+    if not ClusterFs(spark, table).rename(f"{load}/_{part}", f"{load}/{part}"):
+        raise OSError(f"could not add the rows written to {load}/_{part}")

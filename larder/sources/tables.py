@@ -15,6 +15,7 @@ RAW_EXPORT = "stock_raw"
 INVENTORY = "stock_loaded"
 MEASURES = "stock_measures"
 CSV_LINES = "stock_csv_lines"
+WIDE_CSV_LINES = "stock_wide_csv_lines"
 STATUS_EXPORTS = "stock_status_exports"
 
 

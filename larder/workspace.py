@@ -7,7 +7,7 @@ every executor and a restarted driver see them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from larder.sources.snapshots import new_run_id
 
@@ -32,3 +32,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(work_root(spark))
     return df.checkpoint(eager=True)
+
+
+def checkpointed_with_counts(df: DataFrame, **counts: Column) -> tuple[DataFrame, dict[str, int]]:
+    """As ``checkpointed``, with aggregates taken from the rows while they are written."""
+    seen = Observation()
+    rows = checkpointed(df.observe(seen, *[c.alias(name) for name, c in counts.items()]))
+    return rows, seen.get

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
 import duckdb
 import pandas as pd
 
-TABLES = ("stock_raw", "stock_loaded", "stock_measures", "stock_csv_lines", "stock_status_exports")
+TABLES = ("stock_raw", "stock_loaded", "stock_measures", "stock_csv_lines", "stock_wide_csv_lines", "stock_status_exports")
 
 
 def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:
@@ -29,6 +30,8 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if type(v) is dt.date:  # pandas gives DuckDB's dates as timestamps
+        return dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "item"):
         return _norm(v.item())
     return v
