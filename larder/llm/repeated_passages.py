@@ -18,17 +18,18 @@ anchors, so the estimate stays an upper bound, with a twentieth of the entries.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.llm.texts import WordTable
-from larder.llm.work_tables import stored
 
 #: Words in the short groups that anchors are chosen from.
 GROUP = 10
@@ -163,15 +164,21 @@ def window_sketch(texts: DataFrame, size: int, cell_bits: int = CELL_BITS) -> np
     return repeated.reshape(-1)
 
 
+@lru_cache(maxsize=1)
+def _unpacked(sketch: bytes) -> np.ndarray:
+    """A Python worker unpacks the sketch once for all its tasks."""
+    return np.frombuffer(zstandard.decompress(sketch), np.uint8)
+
+
 def possible_repeats(texts: DataFrame, keep: list[str], size: int, cell_bits: int = CELL_BITS) -> DataFrame:
-    """The windows that may occur twice: the ``keep`` columns, ``place`` and two hashes."""
-    spark = texts.sparkSession
-    sketch = spark.sparkContext.broadcast(window_sketch(texts, size, cell_bits))
+    """The windows that may occur twice: the ``keep`` columns, ``place`` and 96 bits of hash in two columns."""
+    packed = zstandard.compress(window_sketch(texts, size, cell_bits), 1)
+    sketch = texts.sparkSession.sparkContext.broadcast(packed)
     source = texts.select(*keep, "text")
-    schema = StructType([*source.schema.fields[:-1], *StructType.fromDDL("place int, one long, two long").fields])
+    schema = StructType([*source.schema.fields[:-1], *StructType.fromDDL("place int, one long, two int").fields])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows, repeated = Windows(size), sketch.value
+        windows, repeated = Windows(size), _unpacked(sketch.value)
         for batch in _portions(batches):
             for text, place, one, two, anchor in windows.of([t or "" for t in batch.column(len(keep)).to_pylist()]):
                 some = np.ones(len(anchor), bool)
@@ -179,7 +186,8 @@ def possible_repeats(texts: DataFrame, keep: list[str], size: int, cell_bits: in
                     some &= (repeated[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8)) & 1 > 0
                 if some.any():
                     kept = [c.take(pa.array(text[some])) for c in batch.columns[: len(keep)]]
-                    found = [pa.array(place[some].astype(np.int32)), *(pa.array(h[some].view(np.int64)) for h in (one, two))]
+                    hashes = one[some].view(np.int64), (two[some] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                    found = [pa.array(place[some].astype(np.int32)), *map(pa.array, hashes)]
                     yield pa.RecordBatch.from_arrays([*kept, *found], names=schema.names)
 
     return source.mapInArrow(find, schema)
@@ -195,12 +203,10 @@ def remove_repeats(docs: DataFrame, keep: list[str], size: int = 50, key: str =
     share; a null key comes after all others. Null and empty texts have no words.
     """
     # what is removed from a row follows from its key and text, so the two together name it
-    rows = docs.select(F.struct(*keep).alias("kept"), F.col(key).alias("key"), F.xxhash64("text").alias("text_hash"), "text")
-    windows = stored(possible_repeats(rows, ["key", "text_hash"], size), "possible-repeats")
-    firsts = windows.groupBy("one", "two").agg(
-        F.min("key").alias("first"), F.max("key").alias("last"), F.bool_or(F.col("key").isNull()).alias("open")
-    )
-    firsts = firsts.where((F.col("first") < F.col("last")) | (F.col("open") & F.col("first").isNotNull())).drop("last", "open")
+    rows = docs.select(F.struct(*keep).alias("kept"), F.col(key).alias("key"), F.hash("text").alias("text_hash"), "text")
+    # finding the windows twice costs less than keeping them: they take more room than the texts
+    windows = possible_repeats(rows, ["key", "text_hash"], size)
+    firsts = windows.where(F.col("key").isNotNull()).groupBy("one", "two").agg(F.min("key").alias("first"))
     repeated = windows.join(firsts, ["one", "two"]).where(F.col("key").isNull() | (F.col("first") < F.col("key")))
     marked = repeated.groupBy("key", "text_hash").agg(F.sort_array(F.collect_set("place")).alias("places"))
     marked = marked.select(F.col("key").alias("marked_key"), F.col("text_hash").alias("marked_hash"), "places")
