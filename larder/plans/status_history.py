@@ -16,10 +16,15 @@ from pyspark.sql.streaming import StreamingQuery
 from larder.sources import snapshots
 from larder.streaming.export_stream import LANDED, keep_received, read_received, start_file_stream
 
-STATUS_SCHEMA = T.StructType.fromDDL(
-    "row_no long, file_name string, exported_at timestamp_ntz, Product_ID string, Status_ string"
+STATUS_SCHEMA = T.StructType(
+    [
+        T.StructField("row_no", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("exported_at", T.TimestampNTZType()),
+        T.StructField("Product_ID", T.StringType()),
+        T.StructField("Status_", T.StringType()),
+    ]
 )
-SIGHTINGS_SCHEMA = T.StructType.fromDDL("product_id string, at timestamp_ntz, row_no long, status string")
 
 
 def sightings(exports: DataFrame) -> DataFrame:

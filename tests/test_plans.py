@@ -59,3 +59,14 @@ def test_report_scan_is_pruned(spark, name, columns):
 def test_filter_reaches_the_scan(spark):
     plan = _plan(queries.monthly_receipts_by_year(spark, os.path.join(data_root(), "sf0.001")))
     assert "PushedFilters: [IsNotNull(date_received)" in plan
+
+
+def test_both_supplier_ranks_come_from_one_scan(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(queries.supplier_status_ranking(spark, os.path.join(data_root(), "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    tree = plan.split("\n\n")[0]
+    assert "ReusedExchange" in tree
+    assert tree.count("FileScan parquet") == 1, tree

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -33,7 +34,6 @@ def test_append_creates_then_adds(spark, scratch):
     assert _names(spark, table) == ["a", "b", "b"]
     read_back = snapshots.read(spark, table).schema
     assert [(f.name, f.dataType) for f in read_back] == [(f.name, f.dataType) for f in INVENTORY_SCHEMA]
-    assert snapshots.schema_of(spark, table) == INVENTORY_SCHEMA
 
 
 def test_full_refresh_replaces_and_is_idempotent(spark, scratch):
@@ -53,45 +53,32 @@ def test_rejected_refresh_keeps_earlier_rows(spark, scratch):
     assert _names(spark, table) == ["a", "b"]
 
 
-def test_uncommitted_write_is_invisible(spark, scratch):
+def test_load_that_was_never_published_is_invisible(spark, scratch):
     table = os.path.join(scratch, "inv")
     sinks.table_full_refresh(_rows(spark, ["a"]), table)
-    # A write stopped before its commit leaves a data folder nobody reads.
-    snapshots.write_part(_rows(spark, ["zombie"]), table, INVENTORY_SCHEMA, snapshots.new_run_id())
+    # what a stop in the middle leaves: a new load, and appended rows not yet renamed
+    snapshots.write_load(_rows(spark, ["zombie"]), table, INVENTORY_SCHEMA)
+    _rows(spark, ["zombie"]).write.parquet(f"{snapshots.current_load(spark, table)}/_stopped")
     assert _names(spark, table) == ["a"]
     sinks.table_full_refresh(_rows(spark, ["b"]), table)
     assert _names(spark, table) == ["b"]
 
 
-def test_appends_at_once_keep_both(spark, scratch, monkeypatch):
+def test_appends_at_once_keep_both(spark, scratch):
     table = os.path.join(scratch, "inv")
     sinks.table_append(_rows(spark, ["a"]), table)
-    newest, raced = snapshots.latest_commit, []
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(lambda name: sinks.table_append(_rows(spark, [name]), table), "bcd"))
+    assert _names(spark, table) == ["a", "b", "c", "d"]
 
-    def overtaken(session, path):
-        found = newest(session, path)
-        if not raced and found["version"] == 1:
-            raced.append(True)  # another writer commits between reading and committing
-            sinks.table_append(_rows(spark, ["b"]), table)
-        return found
 
-    part = snapshots.write_part(_rows(spark, ["c"]), table, INVENTORY_SCHEMA, "late")
-    monkeypatch.setattr(snapshots, "latest_commit", overtaken)
-    snapshots.commit_append(spark, table, part, INVENTORY_SCHEMA, "late")
-    assert raced
-    assert _names(spark, table) == ["a", "b", "c"]
-
-
-def test_stop_while_writing_a_commit_leaves_the_table_readable(spark, scratch):
+def test_readers_keep_the_load_they_started_with(spark, scratch):
     table = os.path.join(scratch, "inv")
-    sinks.table_append(_rows(spark, ["a"]), table)
-    # what a stop in the middle leaves: a record under its draft name, cut short
-    draft = os.path.join(table, snapshots.COMMITS, ".00000000000000000002.json.0123abcd")
-    with open(draft, "w") as file:
-        file.write('{"version": 2, "par')
-    assert _names(spark, table) == ["a"]
-    sinks.table_append(_rows(spark, ["b"]), table)
-    assert _names(spark, table) == ["a", "b"]
+    sinks.table_full_refresh(_rows(spark, ["a"]), table)
+    earlier = snapshots.read(spark, table)
+    sinks.table_full_refresh(_rows(spark, ["b", "c"]), table)
+    assert earlier.count() == 1
+    assert _names(spark, table) == ["b", "c"]
 
 
 def test_quarantine_needs_a_table(spark, scratch):
