@@ -36,7 +36,7 @@ from larder.llm.texts import WordTable, map_texts, sums_by_text
 PER_LABEL = 2000
 WORDS_KEPT = 1_000_000
 REPEATS = 4
-TOXIC_BYTES, ORDINARY_BYTES, HARD_BYTES = 2048, 16384, 8192
+TOXIC_BYTES, ORDINARY_BYTES = 2048, 16384
 #: A toxic window follows this many different words, and is this many times as usual as in ordinary text.
 NEIGHBOURS, RATIO = 6, 8
 #: Saved bytes from which a window is a hit; each gives the calibration one count.
@@ -53,6 +53,7 @@ RUNS = re.compile(f"([{IDEOGRAPHS}]+)|([{UNSPACED}]+)|([^{IDEOGRAPHS}{UNSPACED}{
 
 
 def _parameters() -> zstandard.ZstdCompressionParameters:
+    """Settings whose tables cover the whole dictionary: content that they miss can't shorten a window."""
     return zstandard.ZstdCompressionParameters(
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         write_content_size=0,
@@ -60,9 +61,9 @@ def _parameters() -> zstandard.ZstdCompressionParameters:
         write_dict_id=0,
         strategy=zstandard.STRATEGY_BTOPT,
         min_match=3,
-        window_log=17,
-        hash_log=14,
-        chain_log=14,
+        window_log=20,
+        hash_log=18,
+        chain_log=20,
         search_log=6,
     )
 
@@ -78,10 +79,10 @@ def _train(windows: dict[bytes, int], size: int) -> bytes:
 
     Too few windows to train on are set down as they are.
     """
-    samples = [b" " + w + b" " for w in sorted(windows) for _ in range(min(windows[w], 100))]
+    samples = [b" " + w + b" " for w in sorted(windows) for _ in range(windows[w])]
     np.random.default_rng(1).shuffle(samples)
     try:
-        return zstandard.train_dictionary(size, samples[:300_000]).as_bytes()
+        return zstandard.train_dictionary(size, samples).as_bytes()
     except zstandard.ZstdError:
         return b" ".join(b" " + w + b" " for w in sorted(windows, key=windows.get))[-size:]
 
@@ -98,7 +99,7 @@ def windows_of(word: bytes) -> list[bytes]:
             continue
         size, step = ((2, 1), (4, 1), (LONGEST, LONGEST // 2))[run.lastindex - 1]
         found += [part[k : k + size].encode() for k in range(0, max(1, len(part) - size + step), step)]
-    return found or [word[:LONGEST]]  # punctuation alone
+    return found or [word[k : k + LONGEST] for k in range(0, len(word), LONGEST)]  # punctuation alone
 
 
 class _Windows(dict):
@@ -170,11 +171,11 @@ class ToxicityModel:
 
 
 def fit(texts: list[str], labels: list[int]) -> ToxicityModel:
-    """Train both dictionaries on two thirds of the texts, the thresholds on the rest.
+    """Train both dictionaries on four fifths of the texts, the thresholds on the rest.
 
     With one class only, every document scores the share of label 1.
     """
-    part = np.arange(len(texts)) % 3
+    part = np.arange(len(texts)) % 5
     toxic = neighbours([t for t, y, k in zip(texts, labels, part, strict=True) if y and k])
     usual = neighbours([t for t, y, k in zip(texts, labels, part, strict=True) if not y and k])
     sizes = [max(1, sum(1 for y, k in zip(labels, part, strict=True) if k and bool(y) == side)) for side in (True, False)]
@@ -186,7 +187,7 @@ def fit(texts: list[str], labels: list[int]) -> ToxicityModel:
     # ordinary windows that are still hits go into the content that both share
     words = sorted(usual, key=usual.get)
     hits = model.saved()(words)[:, 0] > 0 if words else np.zeros(0, bool)
-    hard = b" ".join(b" " + w + b" " for w, hit in zip(words, hits, strict=True) if hit)[-HARD_BYTES:]
+    hard = b" ".join(b" " + w + b" " for w, hit in zip(words, hits, strict=True) if hit)
     model = ToxicityModel(extra + hard + ordinary, hard + ordinary, model.weights)
 
     held = [(t, y) for t, y, k in zip(texts, labels, part, strict=True) if not k]
