@@ -3,8 +3,11 @@
 Texts become templates: numbers, names and units give way to placeholders of
 their type. Windows of template words are matched by hash. Then the values
 behind the placeholders are compared: in a question asked again with other
-values, each value of the original has one counterpart throughout. Windows
-that match by chance do not keep to that.
+values, each value of the original has one counterpart throughout, but for a
+few that were changed by themselves. Windows that match by chance do not keep to that.
+
+Windows of the words as they stand, without case, are matched beside them. So
+plain copies are found whatever they consist of and however they are capitalised.
 
 Documents have far more windows than benchmarks, so each is first looked up in
 a bitmap of fixed size, and only possible matches are joined.
@@ -68,8 +71,9 @@ class Templates:
     def windows(self, texts: list[str], wanted: np.ndarray | None) -> dict[str, np.ndarray]:
         """Text number, hash, place and size of each window, and its placeholders' values.
 
-        Only windows in the bitmap ``wanted`` are given, if there is one.
-        Windows need at least half plain words to say anything.
+        Only windows in the bitmap ``wanted`` are given, if there is one. Template
+        windows need at least half plain words to say anything. Windows with
+        placeholders are also given with their words as they stand.
         """
         numbers, ends, rows = self._words.look_up(texts)
         rows = rows[numbers] if rows is not None else np.zeros((0, 3), np.int64)
@@ -81,30 +85,36 @@ class Templates:
         there = kind != NOTHING
         ends = np.concatenate([[0], np.cumsum(there)])[ends]
         value, kind = value[there], kind[there]
-        token = np.where(kind == PLAIN, value, kind).astype(np.uint64)
+        template = np.where(kind == PLAIN, value, kind).astype(np.uint64)
         slot = np.where(kind == PLAIN, 0, value)
         plain = np.concatenate([[0], np.cumsum(kind == PLAIN)])
         text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
         found = []
         for size in self._sizes:
-            starts = np.arange(max(0, len(token) - size + 1))
+            starts = np.arange(max(0, len(template) - size + 1))
             if not len(starts):
                 continue
-            code = np.full(len(starts), size, np.uint64)
-            with np.errstate(over="ignore"):
+            inside = text[starts] == text[starts + size - 1]
+            plain_words = plain[starts + size] - plain[starts]
+            for tokens, slots_of, said in (
+                (template, slot, 2 * plain_words >= size),
+                (value.astype(np.uint64), np.zeros_like(slot), plain_words < size),
+            ):
+                code = np.full(len(starts), size, np.uint64)
+                with np.errstate(over="ignore"):
+                    for k in range(size):
+                        code = (code ^ tokens[k : k + len(starts)]) * FACTOR
+                        code ^= code >> np.uint64(32)
+                good = inside & said
+                if wanted is not None:
+                    place = (code & np.uint64((1 << BITMAP_BITS) - 1)).astype(np.int64)
+                    good &= (wanted[place >> 6] >> (place & 63).astype(np.uint64)) & np.uint64(1) > 0
+                at = starts[good]
+                slots = np.zeros((len(at), WINDOW), np.int64)
                 for k in range(size):
-                    code = (code ^ token[k : k + len(starts)]) * FACTOR
-                    code ^= code >> np.uint64(32)
-            good = (text[starts] == text[starts + size - 1]) & (2 * (plain[starts + size] - plain[starts]) >= size)
-            if wanted is not None:
-                place = (code & np.uint64((1 << BITMAP_BITS) - 1)).astype(np.int64)
-                good &= (wanted[place >> 6] >> (place & 63).astype(np.uint64)) & np.uint64(1) > 0
-            at = starts[good]
-            slots = np.zeros((len(at), WINDOW), np.int64)
-            for k in range(size):
-                slots[:, k] = slot[at + k]
-            begin = np.concatenate([[0], ends])[text[at]]
-            found.append((text[at], code[good].view(np.int64), at - begin, np.full(len(at), size), slots))
+                    slots[:, k] = slots_of[at + k]
+                begin = np.concatenate([[0], ends])[text[at]]
+                found.append((text[at], code[good].view(np.int64), at - begin, np.full(len(at), size), slots))
         if not found:
             return {"text": np.zeros(0, np.int64), "window": np.zeros(0, np.int64), "place": np.zeros(0, np.int64), "size": np.zeros(0, np.int64), "slots": np.zeros((0, WINDOW), np.int64), "words": np.diff(ends, prepend=0)}
         columns = [np.concatenate(c) for c in zip(*found, strict=True)]
@@ -175,10 +185,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item:
         F.first("words").alias("item_words"),
         F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"),
     )
-    one_to_one = F.expr(
-        "size(pairs) = size(array_distinct(pairs.a)) AND size(pairs) = size(array_distinct(pairs.b))"
-    )
-    leaks = aligned.where(one_to_one & (F.col("matched_words") >= F.least(F.lit(LEAST_WORDS), F.col("item_words"))))
+    # values with two counterparts, or that share one, were changed by themselves
+    odd = F.expr("size(pairs) - least(size(array_distinct(pairs.a)), size(array_distinct(pairs.b)))")
+    few = odd <= F.greatest(F.lit(1), F.floor(F.size("pairs") / 4))
+    enough = F.col("matched_words") - odd >= F.least(F.lit(LEAST_WORDS), F.col("item_words") - odd)
+    leaks = aligned.where(few & enough)
     return leaks.groupBy(F.col("__key").alias(key), F.col("__item").alias(item)).agg(
         F.max("matched_words").alias("matched_words"), F.max("item_words").alias("item_words")
     )
