@@ -103,6 +103,7 @@ def adaptive_limits(measured: DataFrame, language: str, source: str) -> DataFram
     sketches = measured.groupBy(language, source).agg(
         F.count("*").alias("docs"), *[F.kll_sketch_agg_double(m).alias(m) for m in SLACK]
     )
+    sketches = stored(sketches, "quantile-sketches")  # they draw random numbers, and are read several times
     merged = [
         F.sum("docs").alias("docs"),
         F.count_if(F.col("docs") >= LEAST_DOCS).alias("sources"),

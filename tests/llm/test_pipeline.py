@@ -53,6 +53,21 @@ def test_stages_on_odd_rows(spark, data_dir):
     assert all(s.columns == SCHEMA_COLUMNS for s in stages[:-1])
 
 
+def test_rows_without_an_id_of_their_own_are_judged_by_themselves(spark, data_dir):
+    texts = read_table(spark, data_dir, "documents").join(
+        read_table(spark, data_dir, "labels").where("quality = 1 and toxic = 0"), "doc_id"
+    )
+    texts = [r.text for r in texts.where("lang = 'en' and length(text) between 800 and 4000").orderBy("doc_id").limit(60).collect()]
+    # of these texts, those that all but the last stage keep when each has an id
+    named = spark.createDataFrame([(k, t, "en", "a", 1, 0.5, 1) for k, t in enumerate(texts)], SCHEMA)
+    want = sorted(r.text for r in _stages(spark, named, data_dir)[3].collect())
+    assert len(want) > 20
+    # made-up rows: the same texts under null and repeated ids, beside short ones that fail
+    ids = [None, 7, None, 8]
+    rows = [(ids[k % 4], t, "en", "a", 1, 0.5, 1) for k, t in enumerate(texts)] + [(i, "too short", "en", "a", 1, 0.5, 1) for i in ids]
+    assert sorted(r.text for r in _stages(spark, spark.createDataFrame(rows, SCHEMA), data_dir)[3].collect()) == want
+
+
 SCHEMA_COLUMNS = [c.split()[0] for c in SCHEMA.split(", ")]
 
 

@@ -134,14 +134,26 @@ def _held_out_accuracy(rows, truth):
     return np.mean([p == t for p, t in pairs])
 
 
-@pytest.mark.parametrize(("query", "label", "least"), [("quality_scores", "quality", 0.95), ("toxicity_scores", "toxic", 0.85)])
-def test_scores_on_held_out_labels(spark, query, label, least):
+def test_quality_scores_on_held_out_labels(spark):
     data_dir = os.path.join(data_root(), "sf0.01")
-    rows = getattr(queries, query)(spark, data_dir).collect()
-    truth = dict(duckdb.sql(f"select doc_id, {label} from '{data_dir}/labels.parquet'").fetchall())
+    rows = queries.quality_scores(spark, data_dir).collect()
+    truth = dict(duckdb.sql(f"select doc_id, quality from '{data_dir}/labels.parquet'").fetchall())
     assert all(0 <= r.score <= 1 for r in rows)
     assert len(rows) == 1000
-    assert _held_out_accuracy(rows, truth) >= least
+    assert _held_out_accuracy(rows, truth) >= 0.95
+
+
+def test_toxic_documents_are_found_and_others_left_alone(spark):
+    data_dir = os.path.join(data_root(), "sf0.1")
+    rows = queries.toxicity_scores(spark, data_dir).collect()
+    toxic = {d for d, y in duckdb.sql(f"select doc_id, toxic from '{data_dir}/labels.parquet'").fetchall() if y}
+    labelled = {d for (d,) in duckdb.sql(f"select doc_id from '{data_dir}/labels.parquet' where toxic is not null").fetchall()}
+    held = [r for r in rows if r.held_out and r.doc_id in labelled]
+    found = {r.doc_id for r in held if r.predicted}
+    wanted = {r.doc_id for r in held} & toxic
+    assert all(0 <= r.score <= 1 for r in rows)
+    assert len(found & wanted) >= 0.8 * len(wanted)
+    assert len(found & wanted) >= 0.9 * len(found)
 
 
 def test_languages_on_held_out_documents(spark):
