@@ -6,8 +6,7 @@ quality classifier, the quality rules and the search for benchmark items
 remove documents, and of each group of near duplicates one document stays.
 The last stage cuts what is left into sequences.
 
-Rows are told apart by ``doc_id``; a table in which it repeats keeps or loses
-the rows with one id together, except that of near duplicates one row stays.
+Every row is judged by itself, also where ``doc_id`` is null or repeats.
 """
 
 from __future__ import annotations
@@ -19,10 +18,11 @@ from pyspark.sql import functions as F
 
 from larder.llm import decontamination, packing, quality_classifier, quality_rules, simhash
 from larder.llm.queries import HASH_DISTANCE, SHINGLE_WORDS, tokenizer_file
-from larder.llm.work_tables import stored
+from larder.llm.work_tables import row_key, stored
 from larder.sources.tables import read_table
 
 GOOD_ENOUGH = 0.5
+ROW = "__row"
 
 
 def drop_low_scores(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,21 +35,24 @@ def drop_low_scores(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def drop_rule_breakers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules of their language and source."""
-    failed = quality_rules.judge_quality(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(failed, docs.doc_id.eqNullSafe(failed.doc_id), "left_anti")
+    rows = docs.withColumn(ROW, row_key(docs, "doc_id"))
+    failed = quality_rules.judge_quality(rows, ROW).where(~F.col("kept")).select(ROW).distinct()
+    return rows.join(failed, ROW, "left_anti").select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
-    grouped = simhash.near_duplicates(docs, SHINGLE_WORDS, HASH_DISTANCE)
-    first = grouped.select("component_id").distinct()
-    return docs.join(first, docs.doc_id.eqNullSafe(first.component_id), "left_semi").dropDuplicates(["doc_id"])
+    rows = docs.withColumn(ROW, row_key(docs, "doc_id"))
+    grouped = simhash.near_duplicates(rows, SHINGLE_WORDS, HASH_DISTANCE, ROW)
+    first = grouped.select(F.col("component_id").alias(ROW)).distinct()
+    return rows.join(first, ROW, "left_semi").dropDuplicates([ROW]).select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a benchmark item."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, docs.doc_id.eqNullSafe(leaks.doc_id), "left_anti")
+    rows = docs.withColumn(ROW, row_key(docs, "doc_id"))
+    leaks = decontamination.find_leaks(rows, read_table(spark, sf_dir, "benchmark"), ROW).select(ROW).distinct()
+    return rows.join(leaks, ROW, "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
