@@ -75,6 +75,11 @@ def test_shards(spark, data_dir, documents):
     largest = max(r.size for r in rows)
     mean = sum(sizes.values()) / queries.SHARDS
     assert all(abs(sizes[k] - mean) <= largest + 0.05 * mean for k in range(queries.SHARDS))
+    together, places = Counter(), {}
+    for r in rows:
+        together[documents[r.doc_id] or ""] += r.size
+        places.setdefault(documents[r.doc_id] or "", set()).add(r.shard)
+    assert all(len(places[t]) == 1 for t, size in together.items() if size <= mean)
 
 
 def plain_counts(text: str) -> tuple[int, ...]:
