@@ -59,10 +59,10 @@ def _block(url: Column, blocks: int) -> Column:
 
 
 def bloom_filter(listed: DataFrame, blocks: int) -> DataFrame:
-    """The filter as a table: ``block`` and its words ``w0`` to ``w3``."""
-    url = F.col("listed")
-    rows = listed.select(_block(url, blocks).alias("block"), *[b.alias(f"b{k}") for k, b in enumerate(_bits(url))])
-    return rows.groupBy("block").agg(*[F.bit_or(F.expr(f"shiftleft(1L, b{k})")).alias(f"w{k}") for k in range(WORDS)])
+    """The filter as a table: ``__block`` and its words ``__w0`` to ``__w3``."""
+    url = F.col("__listed")
+    rows = listed.select(_block(url, blocks).alias("__block"), *[b.alias(f"b{k}") for k, b in enumerate(_bits(url))])
+    return rows.groupBy("__block").agg(*[F.bit_or(F.expr(f"shiftleft(1L, b{k})")).alias(f"__w{k}") for k in range(WORDS)])
 
 
 def judge_urls(pages: DataFrame, unwanted: DataFrame, rules: list[Rule], url: str = "url") -> DataFrame:
@@ -70,10 +70,11 @@ def judge_urls(pages: DataFrame, unwanted: DataFrame, rules: list[Rule], url: st
 
     ``unwanted`` has one column of URLs in any spelling. A URL that is null or
     has no ``://`` has an empty host and path; it is never on the list.
-    Repeated rows are judged one by one.
+    Repeated rows are judged one by one. Input columns with the names of the new
+    ones are replaced; all others stay. An empty list blocks nothing.
     """
     given = F.col(unwanted.columns[0])
-    listed = unwanted.select(canonical(host(given), path(given)).alias("listed")).where("listed <> ''").distinct()
+    listed = unwanted.select(canonical(host(given), path(given)).alias("__listed")).where("__listed <> ''").distinct()
     needed = max(1, -(-listed.count() // URLS_PER_BLOCK))
     blocks = min(MOST_BLOCKS, 1 << (needed - 1).bit_length())
     columns = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
@@ -84,13 +85,13 @@ def judge_urls(pages: DataFrame, unwanted: DataFrame, rules: list[Rule], url: st
         _choose(rules, "verdict").alias("verdict"),
         canonical(F.col("host"), F.col("path")).alias("__page"),
     )
-    probe = ruled.withColumn("block", F.when(F.col("rule").isNull() & (F.col("__page") != ""), _block(F.col("__page"), blocks)))
-    probe = probe.join(F.broadcast(bloom_filter(listed, blocks)), "block", "left")
+    probe = ruled.withColumn("__block", F.when(F.col("rule").isNull() & (F.col("__page") != ""), _block(F.col("__page"), blocks)))
+    probe = probe.join(F.broadcast(bloom_filter(listed, blocks)), "__block", "left")
     possible = F.lit(True)
     for k, bit in enumerate(_bits(F.col("__page"))):
-        possible &= F.getbit(F.col(f"w{k}"), bit) == 1
+        possible &= F.getbit(F.col(f"__w{k}"), bit) == 1
     probe = probe.withColumn("__possible", F.coalesce(possible, F.lit(False)))
     result = [*columns, "host", "path", "rule"]
     passed = probe.where("not __possible").select(*result, F.coalesce("verdict", F.lit("allow")).alias("verdict"))
-    checked = probe.where("__possible").join(listed, F.col("__page") == F.col("listed"), "left")
-    return passed.union(checked.select(*result, F.when(F.col("listed").isNull(), "allow").otherwise("block").alias("verdict")))
+    checked = probe.where("__possible").join(listed, F.col("__page") == F.col("__listed"), "left")
+    return passed.union(checked.select(*result, F.when(F.col("__listed").isNull(), "allow").otherwise("block").alias("verdict")))
