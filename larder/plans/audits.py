@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.columns import is_number, parse_timestamp
-from larder.plans.reports import supplier_backorder_rate
+from larder.functions.columns import is_number, parse_timestamp, pct
+from larder.operators.components import linked_groups
+from larder.plans.reports import BACKORDERED, supplier_backorder_rate
+from larder.schema import MAX_LENGTHS, RAW_DATA_COLUMNS, RAW_DATE_COLUMNS, RAW_ORDER_KEY, canonical_name
+from larder.workspace import checkpointed
 
 #: White space of any script; Java's and DuckDB's expressions agree on it.
 WHITE_SPACE = r"[\t-\r\x{85}\p{Z}]"
@@ -32,12 +35,14 @@ def supplier_identity_conflicts(inv: DataFrame) -> DataFrame:
     )
 
 
+def folded(value: Column) -> Column:
+    """The same for all values that differ only by case or white space."""
+    return F.lower(F.regexp_replace(value, WHITE_SPACE, ""))
+
+
 def status_spelling_audit(inv: DataFrame) -> DataFrame:
     """Statuses and categories that differ from the canonical value only by case or white space."""
 
-    def folded(value):
-        return F.lower(F.regexp_replace(value, WHITE_SPACE, ""))
-
     def counts(column: str) -> DataFrame:
         known = inv.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count("*").alias("total"))
         return known.withColumn("_folded", folded(F.col("value")))
@@ -119,3 +124,60 @@ def column_type_audit(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     found = found.select(F.inline(F.array(*[F.col(f"_{i}") for i in range(len(columns))])))
     inferred = F.when(F.col("numbers") == F.col("non_null"), "number").otherwise("text")
     return found.withColumn("inferred_type", inferred)
+
+
+def supplier_master(inv: DataFrame) -> DataFrame:
+    """One master record for the ids and names that mean the same supplier.
+
+    Ids belong together if they differ only by case or white space, or stand
+    beside the same name; names likewise; and so on through any number of rows. A
+    row per stored pair of id and name gives its ``total`` rows and the supplier's
+    ``master_id`` (the smallest), ``master_name`` (the most usual), ``master_total`` and
+    ``master_backorder_pct``. Blank ids and names mean nobody; rows with neither are one supplier.
+    """
+    pairs = inv.groupBy("supplier_id", "supplier_name").agg(
+        F.count("*").alias("total"), F.count_if(F.col("status") == BACKORDERED).alias("backordered")
+    )
+    nodes = {c: F.when(folded(F.col(c)) != "", F.concat(F.lit(f"{c}:"), folded(F.col(c)))) for c in ("supplier_id", "supplier_name")}
+    pairs = checkpointed(pairs.withColumns({"id_node": nodes["supplier_id"], "name_node": nodes["supplier_name"]}))
+    groups = linked_groups(pairs.select("id_node", "name_node"))
+    own = F.coalesce("id_node", "name_node", F.lit(""))
+    placed = pairs.withColumn("node", own).join(groups, "node", "left").withColumn("supplier", F.coalesce("root", "node"))
+    names = placed.where(F.col("name_node").isNotNull()).groupBy("supplier", "supplier_name").agg(F.sum("total").alias("rows"))
+    usual = names.groupBy("supplier").agg(F.min(F.struct(-F.col("rows"), "supplier_name"))["supplier_name"].alias("master_name"))
+    masters = placed.groupBy("supplier").agg(
+        F.min(F.when(F.col("id_node").isNotNull(), F.col("supplier_id"))).alias("master_id"),
+        F.sum("total").alias("master_total"),
+        F.sum("backordered").alias("master_backordered"),
+    )
+    found = placed.join(masters, "supplier").join(usual, "supplier", "left")
+    rate = pct("master_backordered", "master_total").alias("master_backorder_pct")
+    return found.select("supplier_id", "supplier_name", "total", "master_id", "master_name", "master_total", rate)
+
+
+def export_quality_trend(raw: DataFrame) -> DataFrame:
+    """Data problems of each export file, per column, in the order in which files were received.
+
+    Columns: ``file_name``; ``received``, the file's place; ``column_name``; ``total`` rows;
+    ``nulls``; ``misfits``, values that can't be loaded (dates that are none, text over its
+    limit); ``new_values``, distinct values that no earlier file has in that column.
+    """
+    def misfit(c: str) -> Column:
+        if c in RAW_DATE_COLUMNS:
+            return F.col(c).isNotNull() & parse_timestamp(c).isNull()
+        return F.char_length(F.rtrim(c)) > MAX_LENGTHS[canonical_name(c)]
+
+    counts = [F.struct(F.count_if(F.col(c).isNull()).alias("nulls"), F.count_if(misfit(c)).alias("misfits")) for c in RAW_DATA_COLUMNS]
+    files = raw.groupBy("file_name").agg(
+        F.min(RAW_ORDER_KEY).alias("_first"), F.count("*").alias("total"), *[c.alias(f"_{i}") for i, c in enumerate(counts)]
+    )
+    received = F.row_number().over(Window.orderBy("_first")).cast("bigint").alias("received")  # a row per file
+    files = checkpointed(files.select("*", received))
+    cells = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_{i}.nulls"), F.col(f"_{i}.misfits")) for i, c in enumerate(RAW_DATA_COLUMNS)]))
+    per_column = files.select("file_name", "received", "total", cells)
+    values = raw.select("file_name", F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in RAW_DATA_COLUMNS])))
+    values = values.where(F.col("value").isNotNull()).distinct().join(files.select("file_name", "received"), "file_name")
+    firsts = values.groupBy("column_name", "value").agg(F.min("received").alias("received"))
+    new = firsts.groupBy("column_name", "received").agg(F.count("*").alias("new_values"))
+    found = per_column.join(new, ["column_name", "received"], "left")
+    return found.select("file_name", "received", "column_name", "total", "nulls", "misfits", F.coalesce("new_values", F.lit(0)).alias("new_values"))

@@ -25,11 +25,13 @@ from larder.functions.columns import (
     LABEL_30,
     LABEL_60,
     LABEL_EXPIRED,
+    days,
     exact_mean_2dp,
     order_expiry_label,
     pct,
     remaining_label,
     span_label,
+    to_number,
     whole_days,
 )
 from larder.operators.ranking import rank_by_count, rank_by_counts
@@ -469,3 +471,28 @@ def warehouse_scorecard(inv: DataFrame) -> DataFrame:
         F.count_if(label == LABEL_60).alias("total_expiring_60_days"),
         F.count_if(_violation()).alias("expired_orders"),
     )
+
+
+def clearance_plan(stock: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Products to sell off before they expire, per category, with the units and value at stake.
+
+    Rows that expire within 60 days of ``as_of`` count. ``category_rank`` puts the category
+    with most such rows first. ``stock`` has the inventory columns, ``stock_quantity`` and
+    ``unit_price`` (text, with or without ``$``); what is missing there adds nothing.
+    """
+    at = F.lit(as_of).cast("timestamp_ntz")
+    expiring = stock.where((F.col("expiration_date") >= at) & (F.col("expiration_date") < at + days(60)))
+    price = to_number(F.regexp_replace("unit_price", r"^\$", ""))
+    soon = F.col("expiration_date") < at + days(30)
+    products = expiring.groupBy("category", "product_name").agg(
+        F.count_if(soon).alias("total_expiring_30_days"),
+        F.count_if(~soon).alias("total_expiring_60_days"),
+        F.coalesce(F.sum("stock_quantity"), F.lit(0.0)).alias("units"),
+        F.coalesce(F.sum(F.col("stock_quantity") * price), F.lit(0.0)).alias("stock_value"),
+        F.min("expiration_date").alias("first_expiration"),
+    )
+    totals = products.groupBy("category").agg(F.sum(F.col("total_expiring_30_days") + F.col("total_expiring_60_days")).alias("_rows"))
+    ranked = rank_by_count(totals, "_rows", "category_rank").select("category", "category_rank")
+    columns = [c for c in products.columns if c not in ("category", "product_name")]
+    found = products.join(ranked, "category").select("category", "category_rank", "product_name", *columns)
+    return found.orderBy("category_rank", "category", F.desc("stock_value"), "product_name")

@@ -256,6 +256,11 @@ def full_csv_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.read(spark, tables[1])
 
 
+def clearance_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products to sell off before they expire, from the freshly loaded CSV files with stock figures."""
+    return reports.clearance_plan(full_csv_refresh(spark, data_dir))
+
+
 def refresh_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of the rows of each export file: dropped, repeated, quarantined or loaded."""
     return refresh.reconcile(_raw(spark, data_dir))
@@ -440,6 +445,16 @@ def daily_status_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_history.daily_status_trend(read_table(spark, data_dir, STATUS_EXPORTS))
 
 
+def supplier_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One master record for the ids and names that mean the same supplier."""
+    return audits.supplier_master(_inventory(spark, data_dir))
+
+
+def export_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data problems of each export file, per column."""
+    return audits.export_quality_trend(_raw(spark, data_dir))
+
+
 def late_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late files of both kinds of export."""
     statuses = read_table(spark, data_dir, STATUS_EXPORTS)
