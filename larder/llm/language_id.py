@@ -22,6 +22,8 @@ DIMENSIONS = 1024
 PER_LANGUAGE = 1000
 #: Letters share this many vectors; the first stands for whatever parts words.
 LETTERS = 128
+#: Different trigrams whose vectors are in memory together.
+KINDS_AT_ONCE = 4096
 CHUNK_CHARS = 1 << 19
 UNKNOWN = "und"
 
@@ -92,11 +94,19 @@ class LanguageModel:
             return
         place = np.zeros(LETTERS**3, np.int32)
         place[kinds] = np.arange(len(kinds))
-        counts = np.bincount(owner[:-2][used] * len(kinds) + place[codes[used]], minlength=len(group) * len(kinds))
-        counts = counts.reshape(len(group), len(kinds)).astype(np.float32)
-        a, b, c = kinds // LETTERS**2, kinds // LETTERS % LETTERS, kinds % LETTERS
-        bound = np.roll(self._vectors, 2, axis=1)[a] * np.roll(self._vectors, 1, axis=1)[b] * self._vectors[c]
-        sums = counts @ bound.astype(np.float32)
+        where, owner = place[codes[used]], owner[:-2][used]
+        if len(kinds) > KINDS_AT_ONCE:  # scripts with thousands of letters
+            order = np.argsort(where, kind="stable")
+            where, owner = where[order], owner[order]
+        sums = np.zeros((len(group), DIMENSIONS), np.float32)
+        for first in range(0, len(kinds), KINDS_AT_ONCE):
+            some = kinds[first : first + KINDS_AT_ONCE]
+            start, stop = (0, len(where)) if len(some) == len(kinds) else np.searchsorted(where, [first, first + len(some)])
+            cells = owner[start:stop] * len(some) + where[start:stop] - first
+            counts = np.bincount(cells, minlength=len(group) * len(some)).reshape(len(group), len(some)).astype(np.float32)
+            a, b, c = some // LETTERS**2, some // LETTERS % LETTERS, some % LETTERS
+            bound = np.roll(self._vectors, 2, axis=1)[a] * np.roll(self._vectors, 1, axis=1)[b] * self._vectors[c]
+            sums += counts @ bound.astype(np.float32)
         for row, (k, part) in enumerate(group):
             found[k] += sums[row]
             known[k] |= bool(part.any())

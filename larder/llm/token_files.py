@@ -16,6 +16,7 @@ is complete, so a task that is repeated leaves the same files.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -37,11 +38,15 @@ TEXTS_AT_ONCE = 256
 
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a folder as Spark names it, and the path in it."""
+    """Arrow's file system for a folder as Spark names it, and the path in it.
+
+    Works for local folders and what Arrow can open: ``hdfs``, ``s3`` (also as
+    ``s3a`` and ``s3n``, which Spark calls it), ``gs`` and ``abfs``.
+    """
     if folder.startswith("file:"):
         return fs.LocalFileSystem(), "/" + folder[len("file:") :].lstrip("/")
     if "://" in folder:
-        return fs.FileSystem.from_uri(folder)
+        return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", folder))
     return fs.LocalFileSystem(), folder
 
 
