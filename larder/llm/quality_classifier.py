@@ -23,6 +23,8 @@ BUCKETS = 1 << 17
 DIMENSIONS = 12
 NGRAMS = (3, 4)
 PER_LABEL = 1500
+#: Words whose features are worked out together in training.
+WORDS_AT_ONCE = 20_000
 EPOCHS = 5
 RATE = 0.5
 #: The bucket of a word that repeats the one before it.
@@ -95,6 +97,17 @@ def repeats(numbers: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return same
 
 
+def _buckets(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of all words in a row, and where those of each word start, and the last ones end."""
+    found, sizes = [], []
+    for start in range(0, len(words), WORDS_AT_ONCE):
+        some = words[start : start + WORDS_AT_ONCE]
+        owner, bucket = word_features(some)
+        found.append(bucket[np.argsort(owner, kind="stable")].astype(np.int32))
+        sizes.append(np.bincount(owner, minlength=len(some)))
+    return np.concatenate([np.zeros(0, np.int32), *found]), np.cumsum(np.concatenate([[0], *sizes])).astype(np.int64)
+
+
 def fit(texts: list[str], labels: list[int], seed: int = 1) -> QualityModel:
     """Learn table and softmax layer by stochastic gradient descent.
 
@@ -107,9 +120,7 @@ def fit(texts: list[str], labels: list[int], seed: int = 1) -> QualityModel:
         return QualityModel(np.zeros(BUCKETS + 1, np.float32), float(np.log(share / (1 - share))))
     table = WordTable(lambda words: np.zeros((len(words), 1), np.int8), limit=1 << 62)
     numbers, ends, _ = table.look_up(texts)
-    owner, bucket = word_features(list(table))
-    order = np.argsort(owner, kind="stable")
-    bucket, first = bucket[order], np.searchsorted(owner[order], np.arange(len(table) + 1))
+    bucket, first = _buckets(list(table))
     again = repeats(numbers, ends)
 
     documents = []
