@@ -25,6 +25,8 @@ AXES, CELLS = 3, 10  # dimensions of the space, and bits along each
 TEXTS_AT_ONCE = 256
 #: Sampled documents for each range, and at least.
 PER_RANGE, LEAST = 20, 1000
+#: A range, which one task orders and packs, has about so many tokens at most: 64 MB of ids.
+TOKENS_PER_RANGE = 1 << 25
 
 
 def token_points(vocabulary: int) -> np.ndarray:
@@ -73,10 +75,11 @@ def hilbert_key(cells: np.ndarray, bits: int) -> np.ndarray:
 
 @dataclass
 class Curve:
-    """Cell borders along each axis, and the curve keys at which ranges start."""
+    """Cell borders along each axis, the curve keys at which ranges start, and the tokens they were fitted on."""
 
     borders: np.ndarray
     splitters: np.ndarray
+    tokens: int = 0
 
     def keys(self, points: np.ndarray, ties: np.ndarray) -> np.ndarray:
         """Curve place, then a hash of the document, so that copies of one text can be split."""
@@ -121,7 +124,7 @@ def fit_curve(sample: DataFrame, definition: str, end: int, ranges: int) -> Curv
     order = np.argsort(keys)
     filled = np.cumsum(sizes[order])
     cuts = np.searchsorted(filled, filled[-1] * np.arange(1, ranges) / ranges)
-    curve.splitters = np.unique(keys[order][cuts])
+    curve.splitters, curve.tokens = np.unique(keys[order][cuts]), int(filled[-1])
     return curve
 
 
@@ -138,10 +141,20 @@ def pack_sequences(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: i
     ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     tie = F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary"))
     rows = docs.select(tie.alias("tie"), F.coalesce("text", F.lit("")).alias("text"), F.col(key).cast("long").alias("doc_id"))
-    wanted = max(LEAST, PER_RANGE * ranges)
-    share = wanted / max(wanted, docs.count())
-    sample = rows.where(F.pmod(F.xxhash64("tie"), F.lit(1 << 20)) < share * (1 << 20)).select("tie", "text")
-    curve = fit_curve(sample, definition, end, ranges)
+    count = docs.count()
+
+    def fitted(ranges: int) -> tuple[Curve, int]:
+        """The curve, and how many ranges the sample says are needed."""
+        wanted = max(LEAST, PER_RANGE * ranges)
+        share = wanted / max(wanted, count)
+        sample = rows.where(F.pmod(F.xxhash64("tie"), F.lit(1 << 30)) < share * (1 << 30)).select("tie", "text")
+        curve = fit_curve(sample, definition, end, ranges)
+        return curve, int(curve.tokens / share / TOKENS_PER_RANGE) + 1
+
+    curve, needed = fitted(ranges)
+    if needed > ranges:
+        ranges = needed
+        curve, _ = fitted(ranges)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(definition)

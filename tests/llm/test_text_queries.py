@@ -13,7 +13,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from larder.llm import queries
+from larder.llm import packing, queries
 from testdata import data_root
 
 
@@ -62,6 +62,17 @@ def test_packed_sequences(spark, data_dir, ids):
     assert len(sequences) <= -(-tokens // 1024) + int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_large_corpora_are_packed_in_more_ranges(spark, monkeypatch):
+    monkeypatch.setattr(packing, "TOKENS_PER_RANGE", 10_000)
+    data_dir = os.path.join(data_root(), "sf0.01")
+    rows = queries.packed_sequences(spark, data_dir).select("doc_id", "length", "sequence_id").collect()
+    ranges = Counter()
+    for r in rows:
+        ranges[r.sequence_id >> 40] += r.length
+    assert len(ranges) > 0.5 * sum(ranges.values()) / 10_000
+    assert len({r.doc_id for r in rows}) == 1000
+
+
 def test_shards(spark, data_dir, documents):
     rows = queries.document_shards(spark, data_dir).collect()
     assert sorted(r.doc_id for r in rows) == sorted(documents)
