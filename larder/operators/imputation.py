@@ -53,6 +53,9 @@ PATH, PARENT, ROWS = "_path", "_parent", "_n"
 
 # Cells with more donors than this (or than k) are cut again.
 LEAF_ROWS = 32
+# Levels with no more cells than this are sent to every task. Their few cells would
+# otherwise bring all receivers of a class together; deeper levels spread them.
+CELLS_SENT = 100_000
 # About how many cells one cut makes.
 CELLS_PER_CUT = 64
 MAX_DECIMALS = 9
@@ -178,6 +181,10 @@ def _boxes(donors: DataFrame, m: int, k: int) -> tuple[list[DataFrame], DataFram
         inside = checkpointed(crowded.select(*inside.columns))
 
 
+def _sent_if_small(cells: DataFrame) -> DataFrame:
+    return F.broadcast(cells) if cells.limit(CELLS_SENT + 1).count() <= CELLS_SENT else cells
+
+
 def _nearest(places: DataFrame, levels: Sequence[DataFrame], donors: DataFrame, m: int, k: int) -> DataFrame:
     """Per place searched from: its ``k`` nearest donors of the class, as an array."""
     xs = _columns("_x", m)
@@ -188,7 +195,7 @@ def _nearest(places: DataFrame, levels: Sequence[DataFrame], donors: DataFrame,
     reach = F.min(F.when(F.col("_within") >= k, F.col("_far"))).over(Window.partitionBy(*place))
     cells = places.withColumn(PATH, F.lit(""))
     for level in levels:
-        met = cells.withColumnRenamed(PATH, PARENT).join(level, [*CLASS, PARENT])
+        met = cells.withColumnRenamed(PATH, PARENT).join(_sent_if_small(level), [*CLASS, PARENT])
         met = met.select(*place, PATH, ROWS, near.alias("_near"), far.alias("_far"))
         met = met.withColumn("_within", F.sum(ROWS).over(by_far)).withColumn("_reach", reach)
         cells = met.where(F.col("_reach").isNull() | (F.col("_near") <= F.col("_reach"))).select(*place, PATH)
@@ -235,7 +242,7 @@ def impute_knn(
     donors = _class_donors(_per_target(base, m, present=True, decimals=decimals), patterns, m, k)
     levels, placed = _boxes(donors, m, k)
 
-    asked = receivers.join(levels[0].select(*CLASS), [BLOCK, TARGET, RMASK]).select(*vector, SMASK, *_shared(m))
+    asked = receivers.join(_sent_if_small(levels[0].select(*CLASS)), [BLOCK, TARGET, RMASK]).select(*vector, SMASK, *_shared(m))
     place = [*CLASS, *_columns("_x", m)]
     found = _nearest(asked.select(*place).distinct(), levels, placed, m, k)
     nearest = F.slice(F.sort_array(F.flatten(F.collect_list("_found"))), 1, k)

@@ -135,6 +135,15 @@ def refresh(
     return result
 
 
+def keep_malformed(lines: DataFrame, columns: Sequence[str], table: str, log=print) -> int:
+    """Replace the contents of ``table`` with the malformed CSV records, and count them."""
+    bad = csv_text.malformed_lines(lines, columns=columns)
+    snapshots.replace(bad, table, bad.schema)
+    count = snapshots.read(lines.sparkSession, table).count()
+    log(f"malformed CSV records kept in {table}: {count}")
+    return count
+
+
 def refresh_from_csv(
     lines: DataFrame,
     malformed: str,
@@ -152,9 +161,7 @@ def refresh_from_csv(
     so that they can be mended and sent again. File order is ``(file_name, line_no)``.
     """
     columns = csv_text.header_columns(lines)
-    bad = csv_text.malformed_lines(lines, columns=columns)
-    snapshots.replace(bad, malformed, bad.schema)
-    log(f"malformed CSV records kept in {malformed}: {snapshots.read(lines.sparkSession, malformed).count()}")
+    keep_malformed(lines, columns, malformed, log)
     records, order = csv_text.parse_lines(lines, columns=columns), ["file_name", "line_no"]
     figures = [c for c in columns if c in FIGURE_COLUMNS]
     if figures:  # neighbours that are equally near are taken by one number that follows file order

@@ -203,8 +203,10 @@ def _csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records of the inventory CSV files as text, keyed by file and line."""
-    return csv_text.parse_lines(_csv_lines(spark, data_dir))
+    """Records of the inventory CSV files as text, keyed by file and line; malformed ones are set aside and counted."""
+    lines = _csv_lines(spark, data_dir)
+    refresh.keep_malformed(lines, INVENTORY_COLUMNS, scratch_table(spark, "malformed"))
+    return csv_text.parse_lines(lines)
 
 
 def column_type_audit(spark: SparkSession, data_dir: str) -> DataFrame:
