@@ -93,7 +93,7 @@ def start_history_stream(
 ) -> StreamingQuery:
     """Keep the table ``target`` of status periods up to date with the files in ``landing``.
 
-    The state is ``received``: the sightings of each file, written once per file
+    The state is ``received``: the sightings of each file, kept once per file
     however often it is replayed. A batch works out anew the periods of the items
     it mentions, from all their sightings, so that late files correct earlier
     periods; the periods of other items are carried over.
@@ -101,9 +101,8 @@ def start_history_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        seen = batch.groupBy(LANDED, "Product_ID", "exported_at", "Status_").agg(F.max("row_no").alias("row_no"))
-        seen = seen.where(F.col("Product_ID").isNotNull() & F.col("Status_").isNotNull())
-        keep_received(seen.select(LANDED, "row_no", "exported_at", "Product_ID", "Status_"), received)
+        known = batch.where(F.col("Product_ID").isNotNull() & F.col("Status_").isNotNull())
+        seen = keep_received(known.select(LANDED, "row_no", "exported_at", "Product_ID", "Status_"), received)
         every = read_received(session, received, T.StructType([f for f in STATUS_SCHEMA if f.name != "file_name"]))
         if not snapshots.exists(session, target):
             periods = status_periods(sightings(every))
