@@ -62,13 +62,31 @@ def null_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return null_counts(df, columns).where(F.col("null_count") > 0).select("column_name")
 
 
-def duplicate_count(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows that repeat an earlier row over ``columns`` (null equals null).
+#: Rows are dealt into so many buckets by their values, to find values with very many copies.
+BUCKETS = 10_000
+
+
+def group_equal(df: DataFrame, columns: Sequence[str], *measures: Column) -> DataFrame:
+    """``df`` grouped by ``columns`` (null equals null), for groups about as many as rows.
 
-    Grouping combines map-side, so even a group of copies holding a third
-    of the table is reduced before the shuffle.
+    Combining such rows where they are read saves nothing and holds all that a task reads in
+    memory. So they are dealt out first, and a task groups a small part. Only values that
+    may have over a hundredth of all rows are combined before, as they would meet in one task.
     """
-    groups = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    bucket = F.pmod(F.xxhash64(*columns), F.lit(BUCKETS))
+    sizes = [tuple(r) for r in df.groupBy(bucket).count().collect()]
+    rows = sum(n for _, n in sizes)
+    crowded = [b for b, n in sizes if 100 * n > rows]
+    if not crowded:
+        return df.repartition(*columns).groupBy(*columns).agg(*measures)
+    common = df.where(bucket.isin(crowded)).groupBy(*columns).agg(*measures)
+    rest = df.where(~bucket.isin(crowded)).repartition(*columns)
+    return rest.groupBy(*columns).agg(*measures).unionByName(common)
+
+
+def duplicate_count(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows that repeat an earlier row over ``columns`` (null equals null)."""
+    groups = group_equal(df, columns, F.count(F.lit(1)).alias("_n"))
     return groups.agg(
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows")
     )
