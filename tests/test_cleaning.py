@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from larder.operators import cleaning
+from larder.operators.profiling import duplicate_count
 
 
 def test_policy_threshold_is_strict(spark):
@@ -73,3 +74,14 @@ def test_select_by_type(spark):
     df = spark.createDataFrame([(1, "a", 2.0)], "k long, s string, x double")
     assert cleaning.select_by_type(df, df.columns, "numeric").columns == ["k", "x"]
     assert cleaning.select_by_type(df, df.columns, "text").columns == ["s"]
+
+
+def test_equal_rows_are_dealt_out_before_they_are_grouped(spark):
+    rows = spark.range(3000).select(F.col("id").alias("row_no"), F.when(F.col("id") % 3 == 0, F.lit("x")).otherwise(F.col("id").cast("string")).alias("a"))
+    distinct = rows.where("a <> 'x'")
+    plan = cleaning.dedupe_rows(distinct, ["a"], ["row_no"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange") > plan.rindex("Aggregate(")  # the plan's lowest steps come last
+    # a value with a third of the rows counts as any other
+    assert cleaning.dedupe_rows(rows, ["a"], ["row_no"]).where("a = 'x'").collect()[0]["row_no"] == 0
+    assert cleaning.dedupe_rows(rows, ["a"], ["row_no"]).count() == 2001
+    assert duplicate_count(rows, ["a"]).first()[0] == 999
