@@ -44,12 +44,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.functions.columns import is_missing
+from larder.operators.tasks import dealt_out
 from larder.workspace import checkpointed
 
 KEY, BLOCK, TARGET, VALUE = "_key", "_blk", "_f", "_val"
 RMASK, SMASK = "_r", "_s"
 CLASS = [BLOCK, TARGET, RMASK, SMASK]
 PATH, PARENT, ROWS = "_path", "_parent", "_n"
+PLACE = "_place"
 
 # Cells with more donors than this (or than k) are cut again.
 LEAF_ROWS = 32
@@ -181,32 +183,48 @@ def _boxes(donors: DataFrame, m: int, k: int) -> tuple[list[DataFrame], DataFram
         inside = checkpointed(crowded.select(*inside.columns))
 
 
+def _is_small(cells: DataFrame) -> bool:
+    return cells.limit(CELLS_SENT + 1).count() <= CELLS_SENT
+
+
 def _sent_if_small(cells: DataFrame) -> DataFrame:
-    return F.broadcast(cells) if cells.limit(CELLS_SENT + 1).count() <= CELLS_SENT else cells
+    return F.broadcast(cells) if _is_small(cells) else cells
+
+
+def _met(cells: DataFrame, level: DataFrame) -> DataFrame:
+    """The cells cut from ``cells``, all those of a place in one task."""
+    parents, rows = cells.withColumnRenamed(PATH, PARENT), cells.count() * CELLS_PER_CUT
+    if _is_small(level):
+        return dealt_out(parents, rows, PLACE).join(F.broadcast(level), [*CLASS, PARENT])
+    return dealt_out(dealt_out(parents, rows, *CLASS, PARENT).join(level, [*CLASS, PARENT]), rows, PLACE)
 
 
 def _nearest(places: DataFrame, levels: Sequence[DataFrame], donors: DataFrame, m: int, k: int) -> DataFrame:
-    """Per place searched from: its ``k`` nearest donors of the class, as an array."""
+    """Per place searched from: its ``k`` nearest donors of the class, as an array.
+
+    The cells that remain of a level are written down, so that no task holds
+    the sorted cells of several levels.
+    """
     xs = _columns("_x", m)
-    place = [*CLASS, *xs]
+    place = [PLACE, *CLASS, *xs]
     near = _sum([F.pow(F.greatest(F.col(f"_lo{i}") - F.col(x), F.col(x) - F.col(f"_hi{i}"), F.lit(0.0)), 2) for i, x in enumerate(xs)])
     far = _sum([F.pow(F.greatest(F.col(f"_hi{i}") - F.col(x), F.col(x) - F.col(f"_lo{i}")), 2) for i, x in enumerate(xs)])
-    by_far = Window.partitionBy(*place).orderBy("_far").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    reach = F.min(F.when(F.col("_within") >= k, F.col("_far"))).over(Window.partitionBy(*place))
-    cells = places.withColumn(PATH, F.lit(""))
+    by_far = Window.partitionBy(PLACE).orderBy("_far").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reach = F.min(F.when(F.col("_within") >= k, F.col("_far"))).over(Window.partitionBy(PLACE))
+    cells = checkpointed(places.withColumns({PLACE: F.monotonically_increasing_id(), PATH: F.lit("")}))
     for level in levels:
-        met = cells.withColumnRenamed(PATH, PARENT).join(_sent_if_small(level), [*CLASS, PARENT])
-        met = met.select(*place, PATH, ROWS, near.alias("_near"), far.alias("_far"))
+        met = _met(cells, level).select(*place, PATH, ROWS, near.alias("_near"), far.alias("_far"))
         met = met.withColumn("_within", F.sum(ROWS).over(by_far)).withColumn("_reach", reach)
-        cells = met.where(F.col("_reach").isNull() | (F.col("_near") <= F.col("_reach"))).select(*place, PATH)
+        cells = checkpointed(met.where(F.col("_reach").isNull() | (F.col("_near") <= F.col("_reach"))).select(*place, PATH))
     theirs = donors.select(*CLASS, PATH, KEY, VALUE, *[F.col(x).alias(f"_d{i}") for i, x in enumerate(xs)])
     # lcm(1..m) / |S| is whole, so distances stay exact across classes
     weight = F.lit(float(math.lcm(*range(1, m + 1)))) / F.bit_count(SMASK)
     distance = _sum([F.pow(F.col(x) - F.col(f"_d{i}"), 2) for i, x in enumerate(xs)]) * weight
-    pairs = cells.join(theirs, [*CLASS, PATH]).select(*place, distance.alias("_dist"), KEY, VALUE)
-    best = Window.partitionBy(*place).orderBy("_dist", KEY)
+    rows = cells.count() * max(k, LEAF_ROWS)
+    pairs = dealt_out(cells, rows, *CLASS, PATH).join(theirs, [*CLASS, PATH]).select(*place, distance.alias("_dist"), KEY, VALUE)
+    best = Window.partitionBy(PLACE).orderBy("_dist", KEY)
     top = pairs.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= k)
-    return top.groupBy(*place).agg(F.collect_list(F.struct("_dist", KEY, VALUE)).alias("_found"))
+    return top.groupBy(*place).agg(F.collect_list(F.struct("_dist", KEY, VALUE)).alias("_found")).drop(PLACE)
 
 
 def _filled_type(dtype: T.DataType) -> T.DataType:

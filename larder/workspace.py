@@ -27,11 +27,14 @@ def scratch_table(spark: SparkSession, name: str) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """The rows written to the checkpoint folder, so that lost executors cost no recomputation."""
+    """The rows written to a work table and read from there, so that lost executors cost no recomputation.
+
+    They are worked out once and lie there compressed.
+    """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(work_root(spark))
-    return df.checkpoint(eager=True)
+    table = scratch_table(spark, "rows")
+    df.write.option("compression", "zstd").parquet(table)
+    return spark.read.schema(df.schema).parquet(table)
 
 
 def checkpointed_with_counts(df: DataFrame, **counts: Column) -> tuple[DataFrame, dict[str, int]]:
