@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.functions.columns import is_missing
+from larder.operators.tasks import dealt_out
 
 
 def _dtype(df: DataFrame, name: str) -> T.DataType:
@@ -70,7 +71,7 @@ def group_equal(df: DataFrame, columns: Sequence[str], *measures: Column) -> Dat
     """``df`` grouped by ``columns`` (null equals null), for groups about as many as rows.
 
     Combining such rows where they are read saves nothing and holds all that a task reads in
-    memory. So they are dealt out first, and a task groups a small part. Only values that
+    memory. So they are dealt out first, by their number, and a task groups a small part. Only values that
     may have over a hundredth of all rows are combined before, as they would meet in one task.
     """
     bucket = F.pmod(F.xxhash64(*columns), F.lit(BUCKETS))
@@ -78,9 +79,9 @@ def group_equal(df: DataFrame, columns: Sequence[str], *measures: Column) -> Dat
     rows = sum(n for _, n in sizes)
     crowded = [b for b, n in sizes if 100 * n > rows]
     if not crowded:
-        return df.repartition(*columns).groupBy(*columns).agg(*measures)
+        return dealt_out(df, rows, *columns).groupBy(*columns).agg(*measures)
     common = df.where(bucket.isin(crowded)).groupBy(*columns).agg(*measures)
-    rest = df.where(~bucket.isin(crowded)).repartition(*columns)
+    rest = dealt_out(df.where(~bucket.isin(crowded)), rows, *columns)
     return rest.groupBy(*columns).agg(*measures).unionByName(common)
 
 

@@ -4,9 +4,19 @@ from __future__ import annotations
 
 import random
 
+from larder.operators import tasks
+from larder.operators.cleaning import dedupe_rows
 from larder.operators.imputation import impute_knn
 
 
+def test_equal_rows_are_grouped_in_as_many_tasks_as_rows_need(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 50)
+    df = spark.range(2000).selectExpr("id AS row_no", "CAST(id DIV 2 AS string) AS name")
+    kept = dedupe_rows(df, ["name"], ["row_no"])
+    assert kept.rdd.getNumPartitions() == 40
+    assert {r["row_no"] for r in kept.collect()} == set(range(0, 2000, 2))
+
+
 def test_neighbour_search_holds_one_level_of_cells_at_a_time(spark, capsys):
     pick = random.Random(5)
     rows = [(i, pick.random() if i % 9 else None, pick.random()) for i in range(3000)]
