@@ -86,8 +86,16 @@ def group_equal(df: DataFrame, columns: Sequence[str], *measures: Column) -> Dat
 
 
 def duplicate_count(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows that repeat an earlier row over ``columns`` (null equals null)."""
-    groups = group_equal(df, columns, F.count(F.lit(1)).alias("_n"))
+    """Rows that repeat an earlier row over ``columns`` (null equals null).
+
+    Only a row's count is wanted, so its text is compared by 128 bits of hashes, which
+    are much shorter to pass on and to hold. Which cells are null is part of them.
+    """
+    text = text_columns(df.select(*columns))
+    cells = [*[F.col(c).isNull() for c in text], *text]
+    hashes = [F.xxhash64(F.lit(seed), *cells).alias(f"_text_{seed}") for seed in (1, 2)]
+    short = df.select(*[c for c in columns if c not in text], *hashes)
+    groups = group_equal(short, short.columns, F.count(F.lit(1)).alias("_n"))
     return groups.agg(
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows")
     )

@@ -8,7 +8,7 @@ breaking row fails the run and the target keeps its earlier rows; with
 ``"quarantine"`` passing rows replace the target and breaking rows go, with
 their key and the rules they break, to a quarantine table.
 
-The cleaned rows are checkpointed once (to the cluster's
+The cleaned rows are written once to a work table (under the cluster's
 ``spark.checkpoint.dir``) so validation, the target write and the
 quarantine write read the same materialised rows instead of repeating the
 de-duplication shuffle, and so a lost executor does not replay the whole

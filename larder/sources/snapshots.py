@@ -56,7 +56,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 def write_load(df: DataFrame, table: str, schema: T.StructType) -> str:
     """Write rows to a new load that no reader sees yet; return its folder."""
     load = f"{table}/{new_run_id()}"
-    conform(df, schema).write.mode("errorifexists").parquet(f"{load}/first")
+    conform(df, schema).write.option("compression", "zstd").mode("errorifexists").parquet(f"{load}/first")
     return load
 
 
@@ -95,6 +95,6 @@ def append(df: DataFrame, table: str, schema: T.StructType) -> None:
     create(spark, table, schema)
     load = current_load(spark, table)
     part = new_run_id()
-    conform(df, read(spark, table).schema).write.mode("errorifexists").parquet(f"{load}/_{part}")
+    conform(df, read(spark, table).schema).write.option("compression", "zstd").mode("errorifexists").parquet(f"{load}/_{part}")
     if not ClusterFs(spark, table).rename(f"{load}/_{part}", f"{load}/{part}"):
         raise OSError(f"could not add the rows written to {load}/_{part}")

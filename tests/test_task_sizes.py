@@ -7,6 +7,7 @@ import random
 from larder.operators import tasks
 from larder.operators.cleaning import dedupe_rows
 from larder.operators.imputation import impute_knn
+from larder.operators.profiling import duplicate_count
 
 
 def test_equal_rows_are_grouped_in_as_many_tasks_as_rows_need(spark, monkeypatch):
@@ -25,3 +26,14 @@ def test_neighbour_search_holds_one_level_of_cells_at_a_time(spark, capsys):
     out.explain()
     plan = capsys.readouterr().out
     assert "+- Window [" in plan and plan.count("+- Window [") <= 2
+
+
+def test_repeats_are_counted_without_passing_text_on(spark, capsys):
+    rows = [("a", None, 1.0), (None, "a", 1.0), ("ab", "c", 0.0), ("a", "bc", 0.0), ("a", "bc", -0.0), (None, "a", 1.0)]
+    df = spark.createDataFrame(rows, "x string, y string, z double")
+    found = duplicate_count(df, ["x", "y", "z"])
+    assert found.first()["duplicate_rows"] == 2
+    capsys.readouterr()
+    found.explain()
+    dealt = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line]
+    assert dealt and not any("x#" in line or "y#" in line for line in dealt)
