@@ -137,13 +137,22 @@ def _shared(m: int) -> list[Column]:
     return [F.when(_has(SMASK, i), F.col(f"_v{i}")).otherwise(F.lit(0.0)).alias(f"_x{i}") for i in range(m)]
 
 
-def _class_donors(donors: DataFrame, patterns: DataFrame, m: int, k: int) -> DataFrame:
-    """The donors of every class that has receivers, at most ``k`` at one place."""
-    shared = F.col("_p").bitwiseAND(F.col(RMASK))
-    rows = donors.withColumnRenamed(RMASK, "_p").join(patterns, [BLOCK, TARGET]).withColumn(SMASK, shared)
-    placed = rows.where(F.col(SMASK) != 0).select(*CLASS, *_shared(m), KEY, VALUE)
+def _class_donors(base: DataFrame, patterns: DataFrame, m: int, k: int, decimals: int | None) -> DataFrame:
+    """The donors of every class that has receivers, at most ``k`` at one place.
+
+    A row is a donor in many classes, and a task sorts all donors made of its rows. So
+    rows are dealt out first, by the number of donors they make.
+    """
+
+    def placed(rows: DataFrame) -> DataFrame:
+        donors = _per_target(rows, m, present=True, decimals=decimals).withColumnRenamed(RMASK, "_p")
+        shared = F.col("_p").bitwiseAND(F.col(RMASK))
+        met = donors.join(_sent_if_small(patterns), [BLOCK, TARGET]).withColumn(SMASK, shared)
+        return met.where(F.col(SMASK) != 0).select(*CLASS, *_shared(m), KEY, VALUE)
+
     same_place = Window.partitionBy(*CLASS, *_columns("_x", m)).orderBy(KEY)
-    return placed.withColumn("_copy", F.row_number().over(same_place)).where(F.col("_copy") <= k).drop("_copy")
+    spread = placed(dealt_out(base, placed(base).count(), KEY))
+    return spread.withColumn("_copy", F.row_number().over(same_place)).where(F.col("_copy") <= k).drop("_copy")
 
 
 def _cut(m: int) -> Column:
@@ -256,8 +265,8 @@ def impute_knn(
 
     gaps = _per_target(base, m, present=False, decimals=decimals)
     receivers = gaps.select(*vector).distinct()
-    patterns = gaps.select(BLOCK, TARGET, RMASK).distinct()
-    donors = _class_donors(_per_target(base, m, present=True, decimals=decimals), patterns, m, k)
+    patterns = checkpointed(gaps.select(BLOCK, TARGET, RMASK).distinct())
+    donors = _class_donors(base, patterns, m, k, decimals)
     levels, placed = _boxes(donors, m, k)
 
     asked = receivers.join(_sent_if_small(levels[0].select(*CLASS)), [BLOCK, TARGET, RMASK]).select(*vector, SMASK, *_shared(m))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import random
+import re
 
-from larder.operators import tasks
+from larder.operators import imputation, tasks
 from larder.operators.cleaning import dedupe_rows
 from larder.operators.imputation import impute_knn
 from larder.operators.profiling import duplicate_count
@@ -37,3 +38,14 @@ def test_repeats_are_counted_without_passing_text_on(spark, capsys):
     found.explain()
     dealt = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line]
     assert dealt and not any("x#" in line or "y#" in line for line in dealt)
+
+
+def test_rows_are_dealt_out_by_the_donors_they_make(spark, monkeypatch, capsys):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 50)
+    base = spark.range(900).selectExpr("id AS _key", "0 AS _blk", "CAST(id AS double) AS _x0", "CAST(id % 7 AS double) AS _x1")
+    patterns = spark.createDataFrame([(0, 0, 2), (0, 1, 1)], "_blk int, _f int, _r int")
+    donors = imputation._class_donors(base, patterns, 2, 10, 0)
+    capsys.readouterr()
+    donors.explain()
+    # 900 rows make 1,800 donors
+    assert re.search(r"hashpartitioning\(_key#\w+, 36\), REPARTITION_BY_NUM", capsys.readouterr().out)
