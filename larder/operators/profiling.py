@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -140,6 +141,27 @@ def _long_values(df: DataFrame, columns: Sequence[str], value_type: str) -> Data
     return df.select(cells.alias("_cell")).select("_cell.*").where(F.col("value").isNotNull())
 
 
+#: A column with about this many different values or more isn't counted where its rows are read.
+MANY_VALUES = 500_000
+
+
+def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How often each present value occurs, as text: ``(column_name, value, _n)``.
+
+    Counts of columns with few values are combined map-side. Item codes and the like have
+    about as many values as rows, so these are dealt out by their number as equal rows are.
+    """
+    found = df.agg(*[F.approx_count_distinct(c).alias(f"_v{i}") for i, c in enumerate(columns)]).first()
+    many = [c for c, n in zip(columns, found) if n >= MANY_VALUES]
+    few = [c for c in columns if c not in many]
+    n = F.count(F.lit(1)).alias("_n")
+    counts = [_long_values(df, few, "string").groupBy("column_name", "value").agg(n)] if few else []
+    for c in many:
+        values = _long_values(df, [c], "string").select("value")
+        counts.append(group_equal(values, ["value"], n).select(F.lit(c).alias("column_name"), "value", "_n"))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def _column_names(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     spark = df.sparkSession
     return spark.createDataFrame([(c, i) for i, c in enumerate(columns)], "column_name string, _pos int")
@@ -149,12 +171,10 @@ def profile_strings(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per text column: non-null count, distinct count, commonest value, its count.
 
     Ties for the commonest value go to the smallest value in code-point
-    order. The commonest value needs a count per ``(column, value)``, which
-    combines map-side; the distinct count is the number of those groups, so
-    it is exact at no extra cost.
+    order. The commonest value needs a count per ``(column, value)``; the
+    distinct count is the number of those groups, so it is exact at no extra cost.
     """
-    cells = _long_values(df, columns, "string")
-    freq = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+    freq = value_counts(df, columns)
     top = F.min(F.struct((-F.col("_n")).alias("neg"), F.col("value").alias("value")))
     per_column = freq.groupBy("column_name").agg(
         F.sum("_n").alias("non_null"),

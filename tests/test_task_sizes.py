@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from larder.operators import imputation, tasks
+from larder.operators import imputation, profiling, tasks
 from larder.operators.cleaning import dedupe_rows
 from larder.operators.imputation import impute_knn
 from larder.operators.profiling import duplicate_count
@@ -40,6 +40,17 @@ def test_repeats_are_counted_without_passing_text_on(spark, capsys):
     assert dealt and not any("x#" in line or "y#" in line for line in dealt)
 
 
+def test_values_are_counted_in_as_many_tasks_as_they_need(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(profiling, "MANY_VALUES", 500)
+    df = spark.range(2000).selectExpr("CAST(id DIV 2 AS string) AS code", "CAST(id % 3 AS string) AS status")
+    counts = profiling.value_counts(df, ["code"])
+    assert counts.rdd.getNumPartitions() == 40
+    assert {(r["value"], r["_n"]) for r in counts.collect()} == {(str(i), 2) for i in range(1000)}
+    profile = [tuple(r) for r in profiling.profile_strings(df, ["code", "status"]).collect()]
+    assert profile == [("code", 2000, 1000, "0", 2), ("status", 2000, 3, "0", 667)]
+
+
 def test_rows_are_dealt_out_by_the_donors_they_make(spark, monkeypatch, capsys):
     monkeypatch.setattr(tasks, "ROWS_PER_TASK", 50)
     base = spark.range(900).selectExpr("id AS _key", "0 AS _blk", "CAST(id AS double) AS _x0", "CAST(id % 7 AS double) AS _x1")
