@@ -11,10 +11,16 @@ import math
 
 from pyspark.sql import DataFrame
 
-# About how many rows one task sorts or groups.
+# About how many rows one task sorts or groups, while there are few tasks.
 ROWS_PER_TASK = 50_000
+# Up to so many tasks (spark.shuffle.sort.bypassMergeThreshold), rows are passed on as they are
+# read. For more, each task that reads holds and sorts all its rows first.
+UNSORTED_TASKS = 200
+# Tasks get up to so many rows before there are more of them than that.
+MOST_ROWS_PER_TASK = 1_000_000
 
 
 def dealt_out(df: DataFrame, rows: int, *columns: str) -> DataFrame:
     """``df`` dealt out by ``columns`` to tasks for about ``rows`` rows; equal values meet in one task."""
-    return df.repartition(max(1, math.ceil(rows / ROWS_PER_TASK)), *columns)
+    parts = min(math.ceil(rows / ROWS_PER_TASK), max(UNSORTED_TASKS, math.ceil(rows / MOST_ROWS_PER_TASK)))
+    return df.repartition(max(1, parts), *columns)

@@ -60,3 +60,8 @@ def test_rows_are_dealt_out_by_the_donors_they_make(spark, monkeypatch, capsys):
     donors.explain()
     # 900 rows make 1,800 donors
     assert re.search(r"hashpartitioning\(_key#\w+, 36\), REPARTITION_BY_NUM", capsys.readouterr().out)
+
+
+def test_rows_are_passed_on_unsorted_while_tasks_stay_small(spark):
+    parts = {rows: tasks.dealt_out(spark.range(1), rows, "id").rdd.getNumPartitions() for rows in (0, 10**6, 10**8, 10**9)}
+    assert parts == {0: 1, 10**6: 20, 10**8: 200, 10**9: 1000}
